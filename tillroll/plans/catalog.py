@@ -2,15 +2,24 @@
 
 Each function takes a session and the folder holding the Parquet tables and
 returns the job's result as a DataFrame.  They are the public entry points of
-the library; a scheduler or notebook calls them by name.
+the library; a scheduler or notebook calls them by name.  Jobs that store
+tables keep them in a versioned store inside the session's shared checkpoint
+folder (see ``jobs.default_store``).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import reports, warehouse
+from tillroll.operators import basket, cleaning, geo, quality, reports, rfm, warehouse
+from tillroll.plans import jobs
 from tillroll.plans.star import Star
+from tillroll.session import materialize
+from tillroll.sources import tables
+
+# ------------------------------------------------------------- warehouse layers
 
 
 def stage_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +37,16 @@ def clean_invoice_lines_keep_first(spark: SparkSession, folder: str) -> DataFram
     return Star.from_folder(spark, folder, keep="first").clean
 
 
+def clean_data_verification(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit counts of the clean layer."""
+    return quality.quality_report(Star.from_folder(spark, folder).clean)
+
+
+def staging_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit counts of the staging layer, showing what cleaning removes."""
+    return quality.quality_report(Star.from_folder(spark, folder).staged)
+
+
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     return Star.from_folder(spark, folder).dim_customer
 
@@ -49,6 +68,45 @@ def star_orphan_checks(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.orphan_checks(s.fact_lines, s.dim_date, s.dim_customer, s.dim_product)
 
 
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store every warehouse layer; returns the stored fact table."""
+    return jobs.warehouse_build(tables.invoice_lines(spark, folder), jobs.default_store(spark, folder))
+
+
+# ------------------------------------------------------------- audit listings
+
+
+def canonical_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star.from_folder(spark, folder)
+    return cleaning.description_modes(
+        cleaning.drop_duplicate_keys(cleaning.before_duplicate_rule(s.staged))
+    )
+
+
+def cancelled_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.cancelled_invoices(Star.from_folder(spark, folder).staged)
+
+
+def invalid_stock_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.invalid_stock_codes(Star.from_folder(spark, folder).staged)
+
+
+def duplicate_key_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_key_groups(cleaning.before_duplicate_rule(Star.from_folder(spark, folder).staged))
+
+
+def customers_in_several_countries(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.customers_in_several_countries(Star.from_folder(spark, folder).dim_customer)
+
+
+def customer_regions(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star.from_folder(spark, folder)
+    return geo.customer_regions(s.dim_customer, tables.country_regions(spark, folder))
+
+
+# ------------------------------------------------------------- sales reports
+
+
 def sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
     s = Star.from_folder(spark, folder)
     return reports.sales_by_product(s.fact_lines, s.dim_product)
@@ -63,3 +121,164 @@ def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     s = Star.from_folder(spark, folder)
     return reports.sales_by_month(s.fact_lines, s.dim_date)
 
+
+def sales_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star.from_folder(spark, folder)
+    return reports.sales_by_country_month(s.fact_lines, s.dim_customer, s.dim_date)
+
+
+def sales_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star.from_folder(spark, folder)
+    regions = geo.customer_regions(s.dim_customer, tables.country_regions(spark, folder))
+    return reports.sales_by_region_month(s.fact_lines, s.dim_date, regions)
+
+
+def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star.from_folder(spark, folder)
+    return reports.monthly_active_customers(s.fact_lines, s.dim_customer, s.dim_date)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star.from_folder(spark, folder)
+    return reports.customer_cohort_retention(s.fact_lines, s.dim_customer, s.dim_date)
+
+
+def daily_sales_rolling_7d(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star.from_folder(spark, folder)
+    return reports.daily_sales_rolling_7d(s.fact_lines, s.dim_date)
+
+
+def purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.purchase_intervals(Star.from_folder(spark, folder).fact_lines)
+
+
+def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.product_return_rates(Star.from_folder(spark, folder).staged)
+
+
+# ------------------------------------------------------------- customer scoring
+
+
+def rfm_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.rfm_metrics(Star.from_folder(spark, folder).fact_lines)
+
+
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    metrics = materialize(rfm.rfm_metrics(Star.from_folder(spark, folder).fact_lines))
+    return rfm.rfm_scores(metrics).select(*rfm.SCORE_COLUMNS)
+
+
+def _scored(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star.from_folder(spark, folder)
+    return materialize(rfm.scored_customers(s.fact_lines, s.dim_customer, tables.country_regions(spark, folder)))
+
+
+def rfm_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.split_by_region(_scored(spark, folder))[0]
+
+
+def rfm_invalid_countries(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.split_by_region(_scored(spark, folder))[1]
+
+
+def segment_members(spark: SparkSession, folder: str, segment: str = "Champions") -> DataFrame:
+    return rfm.segment_members(rfm_customer_segments(spark, folder), segment)
+
+
+def top_spenders(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.top_spenders(rfm_customer_segments(spark, folder))
+
+
+def champions_median_check(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.median_comparison(rfm_customer_segments(spark, folder))
+
+
+def segment_spend_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.segment_distribution(rfm_customer_segments(spark, folder))
+
+
+def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.segment_summary(rfm_customer_segments(spark, folder))
+
+
+def segment_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.segment_by_region(rfm_customer_segments(spark, folder))
+
+
+def segment_migration(spark: SparkSession, folder: str, cut_date: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    return rfm.segment_migration(Star.from_folder(spark, folder).fact_lines, cut_date)
+
+
+def rfm_monthly_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.rfm_monthly_snapshots(materialize(Star.from_folder(spark, folder).fact_lines))
+
+
+def analytics_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly refresh over the stored star schema (built first if the store has none)."""
+    store = jobs.default_store(spark, folder)
+    jobs.stored_or_built_fact(tables.invoice_lines(spark, folder), store)
+    return jobs.analytics_refresh(store, tables.country_regions(spark, folder))
+
+
+# ------------------------------------------------------------- baskets
+
+
+def invoice_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    return basket.baskets(Star.from_folder(spark, folder).fact_lines)
+
+
+def top_products_by_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    return basket.top_products(basket.basket_items(Star.from_folder(spark, folder).fact_lines))
+
+
+def _top_baskets(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    fact = materialize(Star.from_folder(spark, folder).fact_lines)
+    rows = basket.baskets(fact)
+    n = rows.count()
+    top = [r["product_key"] for r in basket.top_products(basket.basket_items(fact)).collect()]
+    return basket.restrict_baskets(rows, top), n
+
+
+def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    rows, n = _top_baskets(spark, folder)
+    return basket.frequent_itemsets(rows, 0.01, n_baskets=n)
+
+
+def market_basket_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.basket_rules(materialize(Star.from_folder(spark, folder).fact_lines))
+
+
+def _all_items(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    items = materialize(basket.basket_items(Star.from_folder(spark, folder).fact_lines))
+    return items, items.select("InvoiceNo").distinct().count()
+
+
+def frequent_itemsets_all_products(spark: SparkSession, folder: str) -> DataFrame:
+    items, n = _all_items(spark, folder)
+    return basket.frequent_itemsets_from_items(items, 0.01, n_baskets=n)
+
+
+def association_rules_all_products(spark: SparkSession, folder: str) -> DataFrame:
+    items, n = _all_items(spark, folder)
+    sets = materialize(basket.frequent_itemsets_from_items(items, 0.01, n_baskets=n))
+    return basket.association_rules(sets, n)
+
+
+def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    items, n = _all_items(spark, folder)
+    return basket.product_pair_affinity(items, n)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return basket.product_recommendations(product_pair_affinity(spark, folder))
+
+
+def basket_rules_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star.from_folder(spark, folder)
+    regions = geo.customer_regions(s.dim_customer, tables.country_regions(spark, folder))
+    items = (
+        s.fact_lines.join(regions.select("customer_key", "Region"), "customer_key", "left")
+        .select("Region", "InvoiceNo", "product_key")
+        .distinct()
+    )
+    return basket.regional_pairs(items, 0.01)
