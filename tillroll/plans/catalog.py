@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import basket, cleaning, geo, quality, reports, rfm, warehouse
-from tillroll.plans import jobs
+from tillroll.plans import incremental, jobs
 from tillroll.plans.star import Star
 from tillroll.session import materialize
-from tillroll.sources import tables
+from tillroll.sources import feed, tables
 
 # ------------------------------------------------------------- warehouse layers
 
@@ -282,3 +283,62 @@ def basket_rules_by_region(spark: SparkSession, folder: str) -> DataFrame:
         .distinct()
     )
     return basket.regional_pairs(items, 0.01)
+
+
+# ------------------------------------------------------------- weekly export files
+
+
+def land_invoice_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid records of each export file's first delivery, as raw text fields."""
+    return feed.land(tables.invoice_files(spark, folder))
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed records set aside with their position."""
+    return feed.quarantine(tables.invoice_files(spark, folder))
+
+
+def feed_file_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery log per export file."""
+    return feed.delivery_log(tables.invoice_files(spark, folder))
+
+
+def late_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per file dated well before the file landed."""
+    return feed.late_lines(tables.invoice_files(spark, folder))
+
+
+def _landing_days(files: DataFrame) -> list[dt.datetime]:
+    rows = files.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()
+    return [dt.datetime.combine(r["d"], dt.time.max) for r in rows]
+
+
+def incremental_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Restartable ingest, run once per landing day in arrival order; returns the raw table."""
+    files = tables.invoice_files(spark, folder)
+    store = jobs.default_store(spark, folder + "#feed")
+    for until in _landing_days(files):
+        incremental.load_new_files(files, store, until)
+    return incremental.landed_lines(store)
+
+
+def _weekly_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(incremental.clean_batch(feed.land(tables.invoice_files(spark, folder))))
+
+
+def append_dim_customer_members(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star.from_folder(spark, folder)
+    return incremental.append_customers(s.dim_customer, _weekly_batch(spark, folder))
+
+
+def append_dim_product_members(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star.from_folder(spark, folder)
+    return incremental.append_products(s.dim_product, _weekly_batch(spark, folder))
+
+
+def incremental_fact_append(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star.from_folder(spark, folder)
+    batch = _weekly_batch(spark, folder)
+    customers = materialize(incremental.append_customers(s.dim_customer, batch))
+    products = materialize(incremental.append_products(s.dim_product, batch))
+    return incremental.append_facts(s.fact, batch, customers, products)

@@ -91,3 +91,16 @@ class TableStore:
         if run is None:
             raise KeyError(f"no committed table {name!r} under {self.root}")
         return self.spark.read.parquet(self.table_path(name, run))
+
+    def runs_with(self, name: str) -> list[str]:
+        """Committed runs holding ``name``, oldest first."""
+        return [r for r in self.committed_runs() if self._exists(f"{self.table_path(name, r)}/_SUCCESS")]
+
+    def read_all(self, name: str, schema: str | None = None) -> DataFrame:
+        """Union of ``name`` over every committed run: the table of an append-only job."""
+        paths = [self.table_path(name, r) for r in self.runs_with(name)]
+        if not paths:
+            if schema is None:
+                raise KeyError(f"no committed table {name!r} under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*paths)
