@@ -14,11 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import basket, cleaning, geo, quality, reports, rfm, warehouse
+from tillroll.operators import basket, cleaning, geo, quality, reports, rfm, targets, warehouse
 from tillroll.plans import incremental, jobs
 from tillroll.plans.star import Star
-from tillroll.session import materialize
+from tillroll.session import checkpoint_dir, materialize
 from tillroll.sources import feed, tables
+from tillroll.sources.store import TableStore, new_run_id
 
 # ------------------------------------------------------------- warehouse layers
 
@@ -342,3 +343,22 @@ def incremental_fact_append(spark: SparkSession, folder: str) -> DataFrame:
     customers = materialize(incremental.append_customers(s.dim_customer, batch))
     products = materialize(incremental.append_products(s.dim_product, batch))
     return incremental.append_facts(s.fact, batch, customers, products)
+
+
+# ------------------------------------------------------------- revenue targets
+
+
+def _targets_store(spark: SparkSession) -> TableStore:
+    return TableStore(spark, f"{checkpoint_dir(spark)}/tillroll-targets/{new_run_id()}")
+
+
+def load_revenue_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the workbooks' targets in name order into an empty target table; refused workbooks write nothing."""
+    stored, _ = targets.load_revenue_targets(_targets_store(spark), tables.revenue_targets(spark, folder))
+    return stored
+
+
+def revenue_vs_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales beside the stored monthly targets."""
+    stored = load_revenue_targets(spark, folder)
+    return targets.revenue_vs_target(sales_by_month(spark, folder), stored)
