@@ -10,6 +10,7 @@ folder (see ``jobs.default_store``).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tillroll.plans.star import Star
 from tillroll.session import checkpoint_dir, materialize
 from tillroll.sources import feed, tables
 from tillroll.sources.store import TableStore, new_run_id
+from tillroll.streaming import feed_stream
 
 # ------------------------------------------------------------- warehouse layers
 
@@ -362,3 +364,36 @@ def revenue_vs_target(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales beside the stored monthly targets."""
     stored = load_revenue_targets(spark, folder)
     return targets.revenue_vs_target(sales_by_month(spark, folder), stored)
+
+
+# ------------------------------------------------------------- streaming
+
+
+def _feed_paths(spark: SparkSession, folder: str) -> feed_stream.FeedPaths:
+    digest = hashlib.sha1(folder.encode()).hexdigest()[:12]
+    return feed_stream.FeedPaths(
+        source=f"{folder.rstrip('/')}/invoice_files.parquet*",
+        base=folder,
+        output=f"{checkpoint_dir(spark)}/tillroll-stream/{digest}",
+    )
+
+
+def streaming_feed_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged lines from the export files as they land, exactly once."""
+    paths = _feed_paths(spark, folder)
+    feed_stream.run_staging(spark, paths)
+    return feed_stream.staged_lines(spark, paths)
+
+
+def streaming_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Running monthly sales from the export files as they land."""
+    paths = _feed_paths(spark, folder)
+    feed_stream.run_monthly_sales(spark, paths)
+    return feed_stream.monthly_totals(spark, paths)
+
+
+def streaming_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit counts over the streamed staging output and the quarantine count."""
+    paths = _feed_paths(spark, folder)
+    feed_stream.run_staging(spark, paths)
+    return feed_stream.feed_quality(spark, paths)
