@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import basket, cleaning, geo, quality, reports, rfm, targets, warehouse
+from tillroll.operators import approx, basket, cleaning, geo, modeling, quality, reports, rfm, targets, warehouse
 from tillroll.plans import incremental, jobs
 from tillroll.plans.star import Star
 from tillroll.session import checkpoint_dir, materialize
@@ -397,3 +397,48 @@ def streaming_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
     paths = _feed_paths(spark, folder)
     feed_stream.run_staging(spark, paths)
     return feed_stream.feed_quality(spark, paths)
+
+
+# ------------------------------------------------------------- approximate variants
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star.from_folder(spark, folder)
+    return approx.approx_distinct_customers_by_month(s.fact_lines, s.dim_customer, s.dim_date)
+
+
+def approx_segment_spend_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_segment_spend_quartiles(rfm_customer_segments(spark, folder))
+
+
+def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    metrics = materialize(rfm.rfm_metrics(Star.from_folder(spark, folder).fact_lines))
+    return approx.approx_rfm_scores(metrics)
+
+
+def approx_top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_products_by_revenue(materialize(Star.from_folder(spark, folder).fact_lines))
+
+
+def approx_frequent_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    items, n = _all_items(spark, folder)
+    return approx.approx_frequent_pairs(items, n)
+
+
+# ------------------------------------------------------------- learned models
+
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.kmeans_segments(materialize(Star.from_folder(spark, folder).fact_lines))
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.customer_lifetime_value(materialize(Star.from_folder(spark, folder).fact_lines))
+
+
+def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.churn_propensity(materialize(Star.from_folder(spark, folder).fact_lines))
+
+
+def clv_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.clv_forecast(materialize(Star.from_folder(spark, folder).fact_lines))
