@@ -140,3 +140,180 @@ FROM fact f JOIN dim_date d ON f.date_key = d.date_key
 GROUP BY d.year_month_col
 ORDER BY d.year_month_col
 """
+
+VALID_STOCK_CODE_SQL = """(
+  (strlen(StockCode) = 5 AND StockCode BETWEEN '00000' AND '99999')
+  OR (strlen(StockCode) = 6 AND substr(StockCode, 1, 5) BETWEEN '00000' AND '99999'
+      AND ascii(substr(StockCode, 6, 1)) BETWEEN 65 AND 90))"""
+
+
+def _quality_sql(layer: str) -> str:
+    return STAR_CTES + f"""
+SELECT
+  CAST(count(*) FILTER (WHERE upper(InvoiceNo) LIKE 'C%') AS BIGINT) AS cancelled_invoice_count,
+  CAST(count(*) FILTER (WHERE coalesce(Quantity <= 0 OR UnitPrice <= 0, false)) AS BIGINT)
+    AS invalid_quantity_unitprice_count,
+  CAST(count(*) FILTER (WHERE CustomerID IS NULL) AS BIGINT) AS missing_customerid_count,
+  CAST(count(*) FILTER (WHERE StockCode IS NOT NULL AND NOT {VALID_STOCK_CODE_SQL}) AS BIGINT)
+    AS invalid_stockcode_count,
+  CAST((SELECT count(*) FROM (SELECT 1 FROM {layer} GROUP BY InvoiceNo, StockCode, CustomerID
+                              HAVING count(*) > 1)) AS BIGINT) AS duplicates_count,
+  CAST(count(*) FILTER (WHERE Description IS NULL OR trim(Description, ' ') = '') AS BIGINT)
+    AS empty_description_count,
+  CAST((SELECT count(*) FROM (SELECT StockCode FROM {layer} WHERE Description IS NOT NULL GROUP BY StockCode
+                              HAVING count(DISTINCT Description) > 1)) AS BIGINT)
+    AS non_canonical_description_count,
+  CAST(count(*) AS BIGINT) AS total_rows
+FROM {layer}
+"""
+
+
+CLEAN_DATA_VERIFICATION_SQL = _quality_sql("clean")
+
+STAGING_QUALITY_REPORT_SQL = _quality_sql("staged")
+
+CANONICAL_DESCRIPTIONS_SQL = STAR_CTES + """
+SELECT d.StockCode, m.canon AS description, CAST(sum(d.n) AS BIGINT) AS lines,
+       CAST(count(d.Description) AS BIGINT) AS variants,
+       CAST(coalesce(sum(d.n) FILTER (WHERE d.Description IS DISTINCT FROM m.canon), 0) AS BIGINT) AS replaced_lines
+FROM desc_counts d JOIN modes m ON d.StockCode = m.StockCode
+GROUP BY d.StockCode, m.canon
+"""
+
+CANCELLED_INVOICES_SQL = STAR_CTES + """
+SELECT InvoiceNo, upper(InvoiceNo) LIKE 'C%' AS is_cancellation, CAST(count(*) AS BIGINT) AS lines,
+       CAST(coalesce(sum(Quantity * UnitPrice), 0) AS DECIMAL(22,2)) AS amount
+FROM staged
+WHERE upper(InvoiceNo) LIKE 'C%' OR InvoiceNo IN (SELECT InvoiceNo FROM cancel_orig)
+GROUP BY InvoiceNo
+"""
+
+INVALID_STOCK_CODES_SQL = STAR_CTES + f"""
+SELECT StockCode, CAST(count(*) AS BIGINT) AS lines, CAST(sum(Quantity * UnitPrice) AS DECIMAL(22,2)) AS amount
+FROM staged WHERE StockCode IS NOT NULL AND NOT {VALID_STOCK_CODE_SQL}
+GROUP BY StockCode
+"""
+
+DUPLICATE_KEY_GROUPS_SQL = STAR_CTES + """
+SELECT InvoiceNo, StockCode, CustomerID, CAST(count(*) AS BIGINT) AS rows, CAST(sum(Quantity) AS BIGINT) AS quantity
+FROM step4
+WHERE InvoiceNo IS NOT NULL AND StockCode IS NOT NULL AND CustomerID IS NOT NULL
+GROUP BY InvoiceNo, StockCode, CustomerID HAVING count(*) > 1
+"""
+
+CUSTOMERS_IN_SEVERAL_COUNTRIES_SQL = STAR_CTES + """
+SELECT CustomerID, CAST(count(*) AS BIGINT) AS keys,
+       list_sort(list(Country) FILTER (WHERE Country IS NOT NULL)) AS countries
+FROM dim_customer GROUP BY CustomerID HAVING count(*) >= 2
+"""
+
+CUSTOMER_REGIONS_SQL = STAR_CTES + r"""
+, regions AS (
+  SELECT c.customer_key, c.Country, r.Region FROM (
+    SELECT customer_key, regexp_replace(Country, '^\s+|\s+$', '', 'g') AS Country FROM dim_customer) c
+  LEFT JOIN country_regions r ON r.country_key = c.Country
+)
+SELECT * FROM regions
+"""
+
+CLEAN_INVOICE_LINES_KEEP_FIRST_SQL = STAR_CTES.replace(
+    """step5 AS (
+  SELECT s.* FROM step4 s
+  WHERE NOT EXISTS (SELECT 1 FROM dup_keys d WHERE d.InvoiceNo = s.InvoiceNo
+                    AND d.StockCode = s.StockCode AND d.CustomerID = s.CustomerID)
+),""",
+    """step5 AS (
+  SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY InvoiceNo, StockCode, CustomerID
+      ORDER BY InvoiceDate ASC NULLS FIRST, Quantity ASC NULLS FIRST, UnitPrice ASC NULLS FIRST,
+               Description ASC NULLS FIRST, Country ASC NULLS FIRST) AS rn
+    FROM step4 WHERE InvoiceNo IS NOT NULL AND StockCode IS NOT NULL AND CustomerID IS NOT NULL)
+  WHERE rn = 1
+  UNION ALL
+  SELECT * FROM step4 WHERE InvoiceNo IS NULL OR StockCode IS NULL OR CustomerID IS NULL
+),""",
+) + "SELECT * FROM clean"
+
+REPORT_CTES = CUSTOMER_REGIONS_SQL.replace("SELECT * FROM regions", "") + """
+, fact_dated AS (
+  SELECT f.*, d.full_date, d.year_month_col FROM fact f JOIN dim_date d ON f.date_key = d.date_key
+)
+"""
+
+SALES_BY_COUNTRY_MONTH_SQL = REPORT_CTES + """
+SELECT c.Country, f.year_month_col, CAST(sum(f.total_amount) AS DECIMAL(22,2)) AS total_sales,
+       CAST(count(DISTINCT f.InvoiceNo) AS BIGINT) AS invoices, CAST(count(DISTINCT f.customer_key) AS BIGINT) AS customers
+FROM fact_dated f JOIN dim_customer c ON f.customer_key = c.customer_key
+GROUP BY c.Country, f.year_month_col
+"""
+
+SALES_BY_REGION_MONTH_SQL = REPORT_CTES + """
+SELECT r.Region, f.year_month_col, CAST(sum(f.total_amount) AS DECIMAL(22,2)) AS total_sales,
+       CAST(count(DISTINCT f.customer_key) AS BIGINT) AS customers
+FROM fact_dated f LEFT JOIN regions r ON f.customer_key = r.customer_key
+GROUP BY r.Region, f.year_month_col
+"""
+
+_CUSTOMER_MONTHS = """
+, cm AS (
+  SELECT DISTINCT c.CustomerID, f.year_month_col
+  FROM fact_dated f JOIN dim_customer c ON f.customer_key = c.customer_key
+),
+firsts AS (SELECT CustomerID, min(year_month_col) AS first_month FROM cm GROUP BY CustomerID)
+"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = REPORT_CTES + _CUSTOMER_MONTHS + """
+SELECT cm.year_month_col, CAST(count(*) AS BIGINT) AS active,
+       CAST(count(*) FILTER (WHERE cm.year_month_col = f.first_month) AS BIGINT) AS new,
+       CAST(count(*) - count(*) FILTER (WHERE cm.year_month_col = f.first_month) AS BIGINT) AS returning
+FROM cm JOIN firsts f ON cm.CustomerID = f.CustomerID
+GROUP BY cm.year_month_col
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = REPORT_CTES + _CUSTOMER_MONTHS + """
+, sizes AS (SELECT first_month, count(*) AS cohort_size FROM firsts GROUP BY first_month),
+activity AS (
+  SELECT f.first_month AS cohort_month,
+         CAST((CAST(substr(cm.year_month_col, 1, 4) AS INTEGER) * 12 + CAST(substr(cm.year_month_col, 6, 2) AS INTEGER))
+            - (CAST(substr(f.first_month, 1, 4) AS INTEGER) * 12 + CAST(substr(f.first_month, 6, 2) AS INTEGER))
+              AS INTEGER) AS months_since,
+         count(*) AS active
+  FROM cm JOIN firsts f ON cm.CustomerID = f.CustomerID
+  GROUP BY 1, 2
+)
+SELECT a.cohort_month, a.months_since, CAST(s.cohort_size AS BIGINT) AS cohort_size, CAST(a.active AS BIGINT) AS active,
+       a.active / s.cohort_size AS retention
+FROM activity a JOIN sizes s ON a.cohort_month = s.first_month
+"""
+
+DAILY_SALES_ROLLING_7D_SQL = REPORT_CTES + """
+, daily AS (
+  SELECT d.full_date, CAST(coalesce(sum(f.total_amount), 0) AS DECIMAL(22,2)) AS day_sales
+  FROM dim_date d LEFT JOIN fact f ON f.date_key = d.date_key GROUP BY d.full_date
+)
+SELECT a.full_date, a.day_sales,
+       CAST((SELECT sum(b.day_sales) FROM daily b WHERE b.full_date BETWEEN a.full_date - 6 AND a.full_date)
+            AS DECIMAL(22,2)) AS rolling_7d
+FROM daily a
+"""
+
+PURCHASE_INTERVALS_SQL = REPORT_CTES + """
+, days AS (SELECT DISTINCT customer_key, full_date AS d FROM fact_dated)
+SELECT customer_key, CAST(count(*) AS BIGINT) AS purchase_days, min(d) AS first_purchase, max(d) AS last_purchase,
+       CAST(date_diff('day', min(d), max(d)) AS DOUBLE) / (count(*) - 1) AS mean_gap_days
+FROM days GROUP BY customer_key HAVING count(*) >= 2
+"""
+
+PRODUCT_RETURN_RATES_SQL = STAR_CTES + """
+, agg AS (
+  SELECT StockCode,
+    CAST(coalesce(sum(Quantity) FILTER (WHERE NOT (upper(InvoiceNo) LIKE 'C%') AND Quantity > 0), 0) AS BIGINT) AS sold_units,
+    CAST(coalesce(-sum(Quantity) FILTER (WHERE upper(InvoiceNo) LIKE 'C%' AND Quantity < 0), 0) AS BIGINT) AS returned_units,
+    count(*) FILTER (WHERE upper(InvoiceNo) LIKE 'C%') AS cancel_lines
+  FROM staged WHERE StockCode IS NOT NULL AND Quantity IS NOT NULL GROUP BY StockCode
+)
+SELECT StockCode, sold_units, returned_units,
+       CASE WHEN sold_units <> 0 THEN returned_units / sold_units END AS return_rate
+FROM agg WHERE cancel_lines > 0
+"""
