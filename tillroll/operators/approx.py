@@ -9,9 +9,11 @@ partitions, so no group is ever gathered into one task.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from tillroll.operators.basket import item_counts, pair_counts
 from tillroll.operators.ranking import ordinal_bucket_column
 from tillroll.operators.rfm import rfm_code
 
+# The heavy-hitter pass runs on the executors: ship this module's code with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Relative rank error of the quantile sketches is about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
