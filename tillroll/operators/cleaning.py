@@ -75,10 +75,24 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     return df.select(*LINE_COLUMNS).distinct()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input read in fewer partitions than the cluster has cores.
+
+    A landed table of a few large row groups would otherwise be typed by a few
+    tasks; a table of many files is left as it is, with no extra shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def stage(raw: DataFrame, on_error: str = "fail") -> DataFrame:
     """Staging layer: typed, normalised and distinct invoice lines."""
     return (
-        raw.select(*LINE_COLUMNS)
+        spread(raw.select(*LINE_COLUMNS))
         .transform(blank_customer_to_null)
         .transform(cast_numeric, on_error)
         .transform(normalize_text)
@@ -216,6 +230,7 @@ __all__ = [
     "parse_dates",
     "fill_description",
     "distinct_lines",
+    "spread",
     "stage",
     "cancelled_originals",
     "drop_cancelled_originals",

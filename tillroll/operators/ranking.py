@@ -15,6 +15,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tillroll.session import materialize, shuffle_partitions
 
@@ -137,3 +138,84 @@ def ordinal_bucket_column(
         return df.withColumn(out, F.lit(None).cast("int"))
     ranked = global_rank(df, [value, tie_break], name="_orank")
     return ranked.withColumn(out, ordinal_bucket("_orank", n, bins)).drop("_orank")
+
+
+def grouped_rank(df: DataFrame, group: str, order_by: Sequence[str], name: str) -> DataFrame:
+    """Add ``name`` (1-based rank inside each ``group`` value, ordered by ``order_by``) and ``_n`` (group size).
+
+    One global rank over (group, order) serves every group; a group's first
+    rank is subtracted, so no group is gathered into one task.
+    """
+    ranked = global_rank(df, [group, *order_by], name="_grank")
+    firsts = ranked.groupBy(group).agg(F.min("_grank").alias("_gfirst"), F.count(F.lit(1)).alias("_n"))
+    return (
+        ranked.join(firsts, group)
+        .withColumn(name, F.col("_grank") - F.col("_gfirst") + 1)
+        .drop("_grank", "_gfirst")
+    )
+
+
+def _ordinal_expr(rank: str, n: str, bins: int) -> Column:
+    r, size = F.col(rank), F.col(n)
+    by_rank = F.floor(((r - 1) * bins + size - 2).cast("long") / (size - 1))
+    return F.when(size <= 1, F.lit((bins + 1) // 2)).otherwise(F.greatest(F.lit(1), by_rank)).cast("int")
+
+
+def grouped_buckets(
+    df: DataFrame,
+    group: str,
+    value: str,
+    tie_break: str,
+    out: str,
+    kind: str = "quantile",
+    bins: int = 5,
+) -> DataFrame:
+    """Per ``group`` value: ``kind='quantile'`` exact-quantile bins (ordinal fallback on repeated edges) or ``'ordinal'`` bins.
+
+    The order statistics defining each group's edges (at most 2*(bins+1) per
+    group) and one row of cuts per group are the only data that leave the
+    executors, so the number of groups bounds them.
+    """
+    ranked = grouped_rank(df, group, [value, tie_break], "_qr")
+    ordinal = _ordinal_expr("_qr", "_n", bins)
+    if kind == "ordinal":
+        return ranked.withColumn(out, ordinal).drop("_qr", "_n")
+    spark = df.sparkSession
+    sizes = {r[0]: int(r[1]) for r in ranked.select(group, "_n").distinct().collect()}
+    gtype = df.schema[group].dataType
+    vtype = df.schema[value].dataType
+    wanted = []
+    for g, n in sizes.items():
+        for k in range(bins + 1):
+            i, j = divmod((n - 1) * k, bins)
+            wanted.append((g, i + 1))
+            if j:
+                wanted.append((g, i + 2))
+    pos = spark.createDataFrame(
+        sorted(set(wanted), key=lambda t: (str(t[0]), t[1])),
+        StructType([StructField(group, gtype), StructField("_qr", LongType())]),
+    )
+    stats: dict = {}
+    for r in ranked.join(pos, [group, "_qr"]).select(group, "_qr", value).collect():
+        stats.setdefault(r[0], {})[int(r[1]) - 1] = r[2]
+    rows = []
+    for g, n in sizes.items():
+        if n <= 1:
+            rows.append((g, True, *([None] * (bins - 1))))
+            continue
+        edges = quantile_edges(stats[g], n, bins)
+        cuts = [stats[g][((n - 1) * k) // bins] for k in range(1, bins)]
+        rows.append((g, len(set(edges)) < len(edges), *cuts))
+    cut_fields = [StructField(f"_c{k}", vtype) for k in range(1, bins)]
+    cuts_df = spark.createDataFrame(
+        rows, StructType([StructField(group, gtype), StructField("_fallback", BooleanType()), *cut_fields])
+    )
+    bucket = F.lit(1)
+    for k in range(1, bins):
+        bucket = bucket + F.when(F.col(value) > F.col(f"_c{k}"), 1).otherwise(0)
+    # One row per group: bounded by the number of groups.
+    return (
+        ranked.join(F.broadcast(cuts_df), group)
+        .withColumn(out, F.when(F.col("_fallback"), ordinal).otherwise(bucket).cast("int"))
+        .drop("_qr", "_n", "_fallback", *[f"_c{k}" for k in range(1, bins)])
+    )

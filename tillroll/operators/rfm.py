@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import key_to_date
 from tillroll.operators.geo import attach_country, attach_region
-from tillroll.operators.ranking import ordinal_bucket_column, quantile_bucket_column
+from tillroll.operators.ranking import grouped_buckets, ordinal_bucket_column, quantile_bucket_column
 from tillroll.operators.stats import exact_percentiles
 
 MONEY = "decimal(22,2)"
@@ -250,16 +250,103 @@ def segment_by_region(segments: DataFrame) -> DataFrame:
     )
 
 
+def metrics_as_of(fact: DataFrame, ends: list[dt.date]) -> DataFrame:
+    """RFM metrics of every customer at each date of ``ends`` (column ``snap``), from rows dated on or before it.
+
+    Sales are first reduced to one row per (customer, invoice, day); each
+    day falls in the period between consecutive snapshot dates; per-period
+    spend, last day and newly seen invoices are accumulated over a customer's
+    periods (a short window: one row per period) and carried forward to every
+    later snapshot.  Each snapshot's analysis date is its latest sale date
+    plus one day.  Rows dated after the last snapshot are left out.
+    """
+    spark = fact.sparkSession
+    ends = sorted(set(ends))
+    schema = "snap date, customer_key int, recency int, last_purchase_date timestamp_ntz, frequency bigint, monetary decimal(22,2)"
+    if not ends:
+        return spark.createDataFrame([], schema)
+    bounds = F.array(*[F.lit(e) for e in ends])
+    days = (
+        sale_dates(fact)
+        .groupBy("customer_key", "InvoiceNo", "sale_date")
+        .agg(F.sum("total_amount").alias("_spend"))
+        .withColumn("_p", F.size(F.filter(bounds, lambda e: e < F.col("sale_date"))))
+        .filter(F.col("_p") < len(ends))
+    )
+    seen = (
+        days.groupBy("customer_key", "InvoiceNo")
+        .agg(F.min("_p").alias("_p"))
+        .groupBy("customer_key", "_p")
+        .agg(F.count(F.lit(1)).alias("_new"))
+    )
+    periods = (
+        days.groupBy("customer_key", "_p")
+        .agg(F.sum("_spend").alias("_spend"), F.max("sale_date").alias("_last"))
+        .join(seen, ["customer_key", "_p"], "left")
+        .fillna({"_new": 0})
+    )
+    w = Window.partitionBy("customer_key").orderBy("_p")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = periods.select(
+        "customer_key",
+        "_p",
+        F.sum("_spend").over(upto).alias("_m"),
+        F.sum("_new").over(upto).alias("_f"),
+        F.max("_last").over(upto).alias("_last"),
+        F.lead("_p").over(w).alias("_next"),
+    )
+    carried = running.withColumn(
+        "_q", F.explode(F.sequence(F.col("_p"), F.coalesce(F.col("_next") - 1, F.lit(len(ends) - 1))))
+    )
+    latest = {int(r[0]): r[1] for r in days.groupBy("_p").agg(F.max("sale_date")).collect()}
+    rows, best = [], None
+    for q, end in enumerate(ends):
+        if q in latest:
+            best = latest[q] if best is None else max(best, latest[q])
+        if best is not None:
+            rows.append((q, end, best + dt.timedelta(days=1)))
+    # One row per snapshot date: bounded by the number of snapshots.
+    asof = spark.createDataFrame(rows, "_q int, snap date, _a date")
+    return carried.join(F.broadcast(asof), "_q").select(
+        "snap",
+        "customer_key",
+        F.datediff(F.col("_a"), F.col("_last")).cast("int").alias("recency"),
+        F.col("_last").cast("timestamp_ntz").alias("last_purchase_date"),
+        F.col("_f").cast("bigint").alias("frequency"),
+        F.col("_m").cast(MONEY).alias("monetary"),
+    )
+
+
+def segments_by_snapshot(metrics: DataFrame) -> DataFrame:
+    """Scores and segment per (snap, customer_key): the quintile rules applied inside each snapshot."""
+    scored = (
+        metrics.transform(grouped_buckets, "snap", "monetary", "customer_key", "m_score", "quantile")
+        .transform(grouped_buckets, "snap", "recency", "customer_key", "_r_bin", "quantile")
+        .transform(grouped_buckets, "snap", "frequency", "customer_key", "f_score", "ordinal")
+        .withColumn("r_score", (F.lit(6) - F.col("_r_bin")).cast("int"))
+        .drop("_r_bin")
+    )
+    return scored.withColumn("rfm_score", rfm_code()).withColumn("segment", rfm_segment())
+
+
 def segments_as_of(fact: DataFrame, cut: dt.date) -> DataFrame:
     """Segments of every customer from the fact rows dated on or before ``cut``, with their own analysis date."""
-    before = sale_dates(fact).filter(F.col("sale_date") <= F.lit(cut)).drop("sale_date")
-    return segmented(before).select("customer_key", "segment")
+    return segments_by_snapshot(metrics_as_of(fact, [cut])).select("customer_key", "segment")
 
 
 def segment_migration(fact: DataFrame, cut: dt.date) -> DataFrame:
-    """Customer counts per (segment before the cut, segment over the full history)."""
-    before = segments_as_of(fact, cut).withColumnRenamed("segment", "segment_before")
-    after = segmented(fact).select("customer_key", F.col("segment").alias("segment_after"))
+    """Customer counts per (segment before the cut, segment over the full history).
+
+    Both histories are scored in one pass as two snapshots: the cut date and
+    the last sale date.
+    """
+    last = analysis_date(fact)
+    if last is None:
+        return fact.sparkSession.createDataFrame([], "segment_before string, segment_after string, customers bigint")
+    end = last - dt.timedelta(days=1)
+    seg = segments_by_snapshot(metrics_as_of(fact, [cut, end])).select("snap", "customer_key", "segment")
+    before = seg.filter(F.col("snap") == F.lit(cut)).select("customer_key", F.col("segment").alias("segment_before"))
+    after = seg.filter(F.col("snap") == F.lit(end)).select("customer_key", F.col("segment").alias("segment_after"))
     return (
         after.join(before, "customer_key", "left")
         .groupBy("segment_before", "segment_after")
@@ -269,34 +356,13 @@ def segment_migration(fact: DataFrame, cut: dt.date) -> DataFrame:
 
 def month_ends(fact: DataFrame) -> list[dt.date]:
     """Last day of every month having fact rows (one value per month)."""
-    rows = (
-        sale_dates(fact)
-        .select(F.last_day("sale_date").alias("m"))
-        .distinct()
-        .orderBy("m")
-        .collect()
-    )
+    rows = sale_dates(fact).select(F.last_day("sale_date").alias("m")).distinct().orderBy("m").collect()
     return [r["m"] for r in rows]
 
 
 def rfm_monthly_snapshots(fact: DataFrame) -> DataFrame:
-    """Segment sizes recomputed from the history up to every month end.
-
-    Each month end is a separate scoring over the rows up to it; the months are
-    a short list, and each snapshot is an ordinary distributed job.
-    """
-    parts = []
-    for end in month_ends(fact):
-        seg = segments_as_of(fact, end)
-        parts.append(
-            seg.groupBy("segment")
-            .agg(F.count(F.lit(1)).alias("customers"))
-            .select(F.lit(end.strftime("%Y-%m")).alias("year_month_col"), "segment", "customers")
-        )
-    if not parts:
-        spark = fact.sparkSession
-        return spark.createDataFrame([], "year_month_col string, segment string, customers bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Segment sizes recomputed from the history up to every month end, all snapshots in one pass."""
+    seg = segments_by_snapshot(metrics_as_of(fact, month_ends(fact)))
+    return seg.groupBy("snap", "segment").agg(F.count(F.lit(1)).alias("customers")).select(
+        F.date_format("snap", "yyyy-MM").alias("year_month_col"), "segment", "customers"
+    )
