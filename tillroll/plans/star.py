@@ -1,8 +1,10 @@
 """Lazily built layers of one warehouse run, shared by every mart of the run.
 
-The clean layer is read by all three dimensions and by the fact, so it is cut
-from its lineage once (a reliable checkpoint in the shared checkpoint folder)
-instead of being recomputed per reader.  The dimensions come out of the
+Cleaning reads the staging layer once per rule (each rule's aggregate depends
+on the rows the previous rule kept), and the clean layer is read by all three
+dimensions and by the fact, so both are cut from their lineage once (a
+reliable checkpoint in the shared checkpoint folder) instead of being
+recomputed per reader.  The dimensions come out of the
 surrogate-key rank already checkpointed.
 """
 
@@ -31,7 +33,7 @@ class Star:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return cleaning.stage(self.raw)
+        return materialize(cleaning.stage(self.raw))
 
     @cached_property
     def clean(self) -> DataFrame:
