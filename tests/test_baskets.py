@@ -139,3 +139,10 @@ def test_sampled_pairs_are_exact_when_sample_covers_all(spark):
     for a, b in itertools.combinations(range(1, 7), 2):
         if sum(1 for s in sets if a in s and b in s) / 50 >= 0.1:
             assert (a, b) in got
+
+
+def test_top_product_itemsets_cut_items_before_baskets(spark):
+    from tillroll.plans import jobs
+
+    got = {tuple(r["items"]): r["freq"] for r in jobs.top_product_itemsets(_items(spark, EXAMPLE), 8, 4, 0.25).collect()}
+    assert got == {(1,): 4, (2,): 3, (3,): 2, (4,): 3, (1, 2): 3, (1, 3): 2, (2, 3): 2, (1, 2, 3): 2}

@@ -7,7 +7,7 @@ the dimension join never sees line-level rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import is_cancellation, key_to_date
@@ -128,18 +128,29 @@ def customer_cohort_retention(fact: DataFrame, customers: DataFrame, dates: Data
     )
 
 
-def daily_sales_rolling_7d(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """Daily sales and the trailing seven calendar days' total for every calendar-dimension day.
+def daily_sales_rolling_7d(fact: DataFrame, dates: DataFrame, days: int = 7) -> DataFrame:
+    """Daily sales and the trailing ``days`` calendar days' total for every calendar-dimension day.
 
-    The day series is small (one row per observed day), so a range frame over
-    day numbers needs no partitioning key.
+    Each day's total is fanned out to the ``days`` days whose window holds it
+    and summed there: a fixed fan-out and an aggregate, with no window over the
+    whole series.
     """
-    daily = sales_by_day(fact)
-    days = dates.select("date_key", "full_date").join(daily, "date_key", "left").select(
-        "full_date", F.coalesce(F.col("day_sales"), F.lit(0)).cast(MONEY).alias("day_sales")
+    daily = sales_by_day(fact).join(dates.select("date_key", "full_date"), "date_key")
+    spread = daily.select(
+        F.explode(F.sequence(F.col("full_date"), F.date_add(F.col("full_date"), days - 1))).alias("full_date"),
+        "day_sales",
+    )
+    rolling = spread.groupBy("full_date").agg(F.sum("day_sales").alias("_roll"))
+    return (
+        dates.select("date_key", "full_date")
+        .join(daily.select("date_key", "day_sales"), "date_key", "left")
+        .join(rolling, "full_date", "left")
+        .select(
+            "full_date",
+            F.coalesce(F.col("day_sales"), F.lit(0)).cast(MONEY).alias("day_sales"),
+            F.coalesce(F.col("_roll"), F.lit(0)).cast(MONEY).alias("rolling_7d"),
+        )
     )
-    w = Window.orderBy(F.unix_date("full_date")).rangeBetween(-6, 0)
-    return days.select("full_date", "day_sales", F.sum("day_sales").over(w).cast(MONEY).alias("rolling_7d"))
 
 
 def purchase_intervals(fact: DataFrame) -> DataFrame:

@@ -235,17 +235,9 @@ def top_products_by_invoices(spark: SparkSession, folder: str) -> DataFrame:
     return basket.top_products(basket.basket_items(Star.from_folder(spark, folder).fact_lines))
 
 
-def _top_baskets(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    fact = materialize(Star.from_folder(spark, folder).fact_lines)
-    rows = basket.baskets(fact)
-    n = rows.count()
-    top = [r["product_key"] for r in basket.top_products(basket.basket_items(fact)).collect()]
-    return basket.restrict_baskets(rows, top), n
-
-
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
-    rows, n = _top_baskets(spark, folder)
-    return basket.frequent_itemsets(rows, 0.01, n_baskets=n)
+    items, n = _all_items(spark, folder)
+    return jobs.top_product_itemsets(items, n)
 
 
 def market_basket_rules(spark: SparkSession, folder: str) -> DataFrame:

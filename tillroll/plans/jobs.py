@@ -60,14 +60,22 @@ def warehouse_build(raw: DataFrame, store: TableStore, keep: str = "none") -> Da
 
 def basket_rules(fact: DataFrame, top_n: int = 100, min_support: float = 0.01) -> DataFrame:
     """Rules over the ``top_n`` products found on most invoices, every split, lift at least 1."""
-    rows = basket.baskets(fact)
-    n = rows.count()
-    top = [r["product_key"] for r in basket.top_products(basket.basket_items(fact), top_n).collect()]
-    restricted = basket.restrict_baskets(rows, top)
-    sets = materialize(basket.frequent_itemsets(restricted, min_support, n_baskets=n))
+    items = materialize(basket.basket_items(fact))
+    n = items.select("InvoiceNo").distinct().count()
+    sets = materialize(top_product_itemsets(items, n, top_n, min_support))
     return basket.association_rules(sets, n)
 
 
+def top_product_itemsets(items: DataFrame, n_baskets: int, top_n: int = 100, min_support: float = 0.01) -> DataFrame:
+    """Frequent itemsets among the ``top_n`` products found on most invoices; all ``n_baskets`` count in N.
+
+    Basket items are cut to the top products before baskets are built, so no
+    basket array exceeds ``top_n`` items; baskets left empty only count in N.
+    """
+    top = basket.top_products(items, top_n)
+    return basket.frequent_itemsets(basket.baskets_of(items, top), min_support, n_baskets=n_baskets)
+
+
 def analytics_refresh(store: TableStore, lookup: DataFrame) -> DataFrame:
     """Segment customers, mine basket rules and validate the Champions over the stored star schema.
 
