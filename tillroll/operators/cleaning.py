@@ -76,17 +76,20 @@ def distinct_lines(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin an input read in fewer partitions than the cluster has cores.
+    """Spread an input read in fewer partitions than the cluster has cores.
 
     A landed table of a few large row groups would otherwise be typed by a few
-    tasks; a table of many files is left as it is, with no extra shuffle.
+    tasks.  Rows are hashed on their position in the scan, which spreads even
+    massively repeated rows evenly and is reproduced exactly if a task is
+    retried (round-robin would first sort every row to be reproducible).  A
+    table of many files is left as it is, with no extra shuffle.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.withColumn("_scan_pos", F.monotonically_increasing_id()).repartition(cores, "_scan_pos").drop("_scan_pos")
 
 
 def stage(raw: DataFrame, on_error: str = "fail") -> DataFrame:
