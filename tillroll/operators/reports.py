@@ -187,3 +187,22 @@ def product_return_rates(staged: DataFrame) -> DataFrame:
         "returned_units",
         F.when(F.col("sold_units") != 0, F.col("returned_units") / F.col("sold_units")).alias("return_rate"),
     )
+
+
+def basket_size_by_month(fact: DataFrame) -> DataFrame:
+    """Invoices, average distinct products per invoice and average invoice value per month.
+
+    An invoice belongs to the month of its earliest line; it is reduced to one
+    row (products, value) before the monthly averages.
+    """
+    per_invoice = fact.groupBy("InvoiceNo").agg(
+        F.min("date_key").alias("_d"),
+        F.count_distinct("product_key").alias("_products"),
+        F.sum("total_amount").alias("_value"),
+    )
+    month = F.date_format(key_to_date("_d"), "yyyy-MM")
+    return per_invoice.groupBy(month.alias("year_month_col")).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.avg("_products").alias("avg_products"),
+        (F.sum("_value").cast("double") / F.count(F.lit(1))).alias("avg_invoice_value"),
+    )

@@ -317,3 +317,23 @@ SELECT StockCode, sold_units, returned_units,
        CASE WHEN sold_units <> 0 THEN returned_units / sold_units END AS return_rate
 FROM agg WHERE cancel_lines > 0
 """
+
+BASKET_SIZE_BY_MONTH_SQL = STAR_CTES + """
+, per_invoice AS (
+  SELECT InvoiceNo, min(date_key) AS d, count(DISTINCT product_key) AS products, sum(total_amount) AS value
+  FROM fact GROUP BY InvoiceNo
+)
+SELECT strftime(CAST(strptime(CAST(d AS VARCHAR), '%Y%m%d') AS DATE), '%Y-%m') AS year_month_col,
+       CAST(count(*) AS BIGINT) AS invoices, avg(products) AS avg_products,
+       CAST(sum(value) AS DOUBLE) / count(*) AS avg_invoice_value
+FROM per_invoice GROUP BY 1
+"""
+
+STAGING_DEFECTS_BY_COUNTRY_SQL = STAR_CTES + f"""
+SELECT Country, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE upper(InvoiceNo) LIKE 'C%') AS BIGINT) AS cancelled_lines,
+       CAST(count(*) FILTER (WHERE coalesce(Quantity <= 0 OR UnitPrice <= 0, false)) AS BIGINT) AS non_positive_lines,
+       CAST(count(*) FILTER (WHERE CustomerID IS NULL) AS BIGINT) AS guest_lines,
+       CAST(count(*) FILTER (WHERE StockCode IS NOT NULL AND NOT {VALID_STOCK_CODE_SQL}) AS BIGINT) AS invalid_code_lines
+FROM staged GROUP BY Country
+"""

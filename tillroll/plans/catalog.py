@@ -160,6 +160,16 @@ def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_return_rates(Star.from_folder(spark, folder).staged)
 
 
+def basket_size_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices, products per invoice and invoice value per month."""
+    return reports.basket_size_by_month(Star.from_folder(spark, folder).fact_lines)
+
+
+def staging_defects_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Which markets' exports break which cleaning rule, on the staging layer."""
+    return quality.defects_by_country(Star.from_folder(spark, folder).staged)
+
+
 # ------------------------------------------------------------- customer scoring
 
 

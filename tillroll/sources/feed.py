@@ -96,9 +96,9 @@ def delivery_log(files: DataFrame) -> DataFrame:
     first_lines = files.join(
         first.select("file_name", F.col("first_landed_at").alias("landed_at")), ["file_name", "landed_at"], "left_semi"
     )
-    reference = first_lines.select("file_name", "line_no", "record", F.lit(1).alias("_hit"))
+    first_copy = first_lines.select("file_name", "line_no", "record", F.lit(1).alias("_hit"))
     matched = (
-        files.join(reference, ["file_name", "line_no", "record"], "left")
+        files.join(first_copy, ["file_name", "line_no", "record"], "left")
         .groupBy("file_name", "landed_at")
         .agg(F.count(F.lit(1)).alias("_rows"), F.count("_hit").alias("_matched"))
     )
