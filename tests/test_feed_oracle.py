@@ -11,6 +11,12 @@ from tillroll.sources import feed_sql
 CASES = [
     ("feed_file_deliveries", feed_sql.FEED_FILE_DELIVERIES_SQL),
     ("late_feed_lines", feed_sql.LATE_FEED_LINES_SQL),
+    ("land_invoice_files", feed_sql.LAND_INVOICE_FILES_SQL),
+    ("feed_quarantine", feed_sql.FEED_QUARANTINE_SQL),
+    ("incremental_feed_load", feed_sql.LAND_INVOICE_FILES_SQL),
+    ("streaming_feed_staging", feed_sql.STREAMING_FEED_STAGING_SQL),
+    ("streaming_sales_by_month", feed_sql.STREAMING_SALES_BY_MONTH_SQL),
+    ("streaming_feed_quality", feed_sql.STREAMING_FEED_QUALITY_SQL),
 ]
 
 

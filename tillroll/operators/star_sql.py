@@ -5,8 +5,7 @@ Each constant is a self-contained query over the landed tables
 them on an independent engine and compare the DataFrame results with them.
 """
 
-STAR_CTES = r"""
-WITH staged AS (
+STAGED_SELECT = r"""
   SELECT DISTINCT
     InvoiceNo,
     upper(trim(StockCode, ' ')) AS StockCode,
@@ -17,8 +16,13 @@ WITH staged AS (
     CAST(UnitPrice AS DECIMAL(10,2)) AS UnitPrice,
     CAST(NULLIF(CustomerID, '') AS INTEGER) AS CustomerID,
     upper(trim(Country, ' ')) AS Country
-  FROM invoice_lines
-),
+  FROM {source}
+"""
+
+STAR_CTES = (
+    "\nWITH staged AS ("
+    + STAGED_SELECT.format(source="invoice_lines")
+    + r"""),
 cancel_orig AS (
   SELECT DISTINCT substr(InvoiceNo, 2) AS InvoiceNo FROM staged WHERE upper(InvoiceNo) LIKE 'C%'
 ),
@@ -97,6 +101,7 @@ fact AS (
   FROM fact_base
 )
 """
+)
 
 STAGE_INVOICE_LINES_SQL = STAR_CTES + "SELECT * FROM staged"
 

@@ -7,6 +7,7 @@ unambiguous); commas, digits and dates are unchanged, so record structure, the
 null marker (``\\x5CN``) and the date field can be judged on that text.
 """
 
+from tillroll.operators.star_sql import STAGED_SELECT, VALID_STOCK_CODE_SQL
 from tillroll.sources.feed import FIELD_REGEX, RECORD_REGEX
 
 FEED_FILE_DELIVERIES_SQL = r"""
@@ -82,3 +83,104 @@ SELECT file_name, CAST(count(*) AS BIGINT) AS lines,
 FROM valid GROUP BY file_name
 """
 )
+
+# Bytes the engine writes as \xHH: control bytes (NUL left out), quote marks,
+# backslash and 0x7F-0xFF.  Decoding each back to its Latin-1 character, the
+# backslash last, gives exactly the record decoded as Latin-1.
+_ESCAPED = [b for b in range(1, 256) if b < 0x20 or b in (0x22, 0x27, 0x7F) or b >= 0x80]
+
+
+def _latin1_text(blob_text: str) -> str:
+    expr = blob_text
+    for b in _ESCAPED + [0x5C]:
+        expr = f"replace({expr}, '\\x{b:02X}', chr({b}))"
+    return expr
+
+
+_NAMED_FIELDS = ", ".join(
+    f"f[{i + 1}] AS {name}"
+    for i, name in enumerate(
+        ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+    )
+)
+
+LANDING_CTES = (
+    r"""
+WITH firsts AS (SELECT file_name, min(landed_at) AS landed_at FROM invoice_files GROUP BY file_name),
+recs AS (
+  SELECT f.file_name, f.line_no, f.landed_at,
+         """
+    + _latin1_text(r"regexp_replace(CAST(f.record AS VARCHAR), '\\x0D$', '')")
+    + r""" AS text
+  FROM invoice_files f JOIN firsts s ON f.file_name = s.file_name AND f.landed_at = s.landed_at
+  WHERE f.line_no <> 1
+),
+fields AS (
+  SELECT *, CASE WHEN regexp_full_match(text, '"""
+    + RECORD_REGEX.replace("'", "''")
+    + r"""') THEN regexp_extract_all(text, '"""
+    + FIELD_REGEX.replace("'", "''")
+    + r"""', 1) END AS raw
+  FROM recs
+),
+named AS (
+  SELECT file_name, line_no, landed_at, text, raw,
+         list_transform(raw, lambda x: CASE WHEN x = '\N' THEN NULL
+                                            WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"')
+                                            ELSE x END) AS f
+  FROM fields
+),
+checked AS (
+  SELECT *, coalesce(raw IS NOT NULL AND len(raw) = 8
+    AND (f[4] IS NULL OR (regexp_full_match(f[4], '-?\d+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL))
+    AND (f[6] IS NULL OR (regexp_full_match(f[6], '-?\d+(\.\d+)?') AND TRY_CAST(f[6] AS DECIMAL(10,2)) IS NOT NULL))
+    AND (f[7] IS NULL OR f[7] = '' OR (regexp_full_match(f[7], '-?\d+') AND TRY_CAST(f[7] AS INTEGER) IS NOT NULL))
+    AND (f[5] IS NULL OR (regexp_full_match(f[5], '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}')
+                          AND try_strptime(f[5], '%m/%d/%Y %H:%M') IS NOT NULL)), false) AS valid
+  FROM named
+),
+landed AS (
+  SELECT file_name, line_no, """
+    + _NAMED_FIELDS
+    + r""" FROM checked WHERE valid
+),
+staged AS ("""
+    + STAGED_SELECT.format(source="landed")
+    + """)
+"""
+)
+
+LAND_INVOICE_FILES_SQL = LANDING_CTES + "SELECT * FROM landed"
+
+FEED_QUARANTINE_SQL = LANDING_CTES + "SELECT file_name, line_no, text AS record FROM checked WHERE NOT valid"
+
+STREAMING_FEED_STAGING_SQL = LANDING_CTES + "SELECT * FROM staged"
+
+STREAMING_SALES_BY_MONTH_SQL = LANDING_CTES + f"""
+SELECT strftime(InvoiceDate, '%Y-%m') AS year_month_col,
+       CAST(sum(Quantity * UnitPrice) AS DECIMAL(22,2)) AS total_sales, CAST(count(*) AS BIGINT) AS lines
+FROM staged
+WHERE InvoiceDate IS NOT NULL AND Quantity > 0 AND UnitPrice > 0 AND CustomerID IS NOT NULL
+  AND NOT (upper(InvoiceNo) LIKE 'C%') AND coalesce({VALID_STOCK_CODE_SQL}, false)
+GROUP BY 1
+"""
+
+STREAMING_FEED_QUALITY_SQL = LANDING_CTES + f"""
+SELECT
+  CAST(count(*) FILTER (WHERE upper(InvoiceNo) LIKE 'C%') AS BIGINT) AS cancelled_invoice_count,
+  CAST(count(*) FILTER (WHERE coalesce(Quantity <= 0 OR UnitPrice <= 0, false)) AS BIGINT)
+    AS invalid_quantity_unitprice_count,
+  CAST(count(*) FILTER (WHERE CustomerID IS NULL) AS BIGINT) AS missing_customerid_count,
+  CAST(count(*) FILTER (WHERE StockCode IS NOT NULL AND NOT {VALID_STOCK_CODE_SQL}) AS BIGINT)
+    AS invalid_stockcode_count,
+  CAST((SELECT count(*) FROM (SELECT 1 FROM staged GROUP BY InvoiceNo, StockCode, CustomerID
+                              HAVING count(*) > 1)) AS BIGINT) AS duplicates_count,
+  CAST(count(*) FILTER (WHERE Description IS NULL OR trim(Description, ' ') = '') AS BIGINT)
+    AS empty_description_count,
+  CAST((SELECT count(*) FROM (SELECT StockCode FROM staged WHERE Description IS NOT NULL GROUP BY StockCode
+                              HAVING count(DISTINCT Description) > 1)) AS BIGINT)
+    AS non_canonical_description_count,
+  CAST(count(*) AS BIGINT) AS total_rows,
+  CAST((SELECT count(*) FROM checked WHERE NOT valid) AS BIGINT) AS quarantined
+FROM staged
+"""
