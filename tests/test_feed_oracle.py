@@ -17,6 +17,9 @@ CASES = [
     ("streaming_feed_staging", feed_sql.STREAMING_FEED_STAGING_SQL),
     ("streaming_sales_by_month", feed_sql.STREAMING_SALES_BY_MONTH_SQL),
     ("streaming_feed_quality", feed_sql.STREAMING_FEED_QUALITY_SQL),
+    ("append_dim_customer_members", feed_sql.APPEND_DIM_CUSTOMER_MEMBERS_SQL),
+    ("append_dim_product_members", feed_sql.APPEND_DIM_PRODUCT_MEMBERS_SQL),
+    ("incremental_fact_append", feed_sql.INCREMENTAL_FACT_APPEND_SQL),
 ]
 
 

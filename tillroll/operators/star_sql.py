@@ -19,20 +19,18 @@ STAGED_SELECT = r"""
   FROM {source}
 """
 
-STAR_CTES = (
-    "\nWITH staged AS ("
-    + STAGED_SELECT.format(source="invoice_lines")
-    + r"""),
-cancel_orig AS (
-  SELECT DISTINCT substr(InvoiceNo, 2) AS InvoiceNo FROM staged WHERE upper(InvoiceNo) LIKE 'C%'
+CLEAN_CTES_TEMPLATE = r"""
+{p}staged AS (""" + STAGED_SELECT.replace("{source}", "{{source}}") + r"""),
+{p}cancel_orig AS (
+  SELECT DISTINCT substr(InvoiceNo, 2) AS InvoiceNo FROM {p}staged WHERE upper(InvoiceNo) LIKE 'C%'
 ),
-step1 AS (
-  SELECT s.* FROM staged s
+{p}step1 AS (
+  SELECT s.* FROM {p}staged s
   WHERE NOT (upper(s.InvoiceNo) LIKE 'C%')
-    AND NOT EXISTS (SELECT 1 FROM cancel_orig o WHERE o.InvoiceNo = s.InvoiceNo)
+    AND NOT EXISTS (SELECT 1 FROM {p}cancel_orig o WHERE o.InvoiceNo = s.InvoiceNo)
 ),
-step4 AS (
-  SELECT * FROM step1
+{p}step4 AS (
+  SELECT * FROM {p}step1
   WHERE NOT coalesce(Quantity <= 0 OR UnitPrice <= 0, false)
     AND CustomerID IS NOT NULL
     AND coalesce(
@@ -41,29 +39,41 @@ step4 AS (
           AND ascii(substr(StockCode, 6, 1)) BETWEEN 65 AND 90),
       true)
 ),
-dup_keys AS (
-  SELECT InvoiceNo, StockCode, CustomerID FROM step4
+{p}dup_keys AS (
+  SELECT InvoiceNo, StockCode, CustomerID FROM {p}step4
   WHERE InvoiceNo IS NOT NULL AND StockCode IS NOT NULL AND CustomerID IS NOT NULL
   GROUP BY 1, 2, 3 HAVING count(*) > 1
 ),
-step5 AS (
-  SELECT s.* FROM step4 s
-  WHERE NOT EXISTS (SELECT 1 FROM dup_keys d WHERE d.InvoiceNo = s.InvoiceNo
+{p}step5 AS (
+  SELECT s.* FROM {p}step4 s
+  WHERE NOT EXISTS (SELECT 1 FROM {p}dup_keys d WHERE d.InvoiceNo = s.InvoiceNo
                     AND d.StockCode = s.StockCode AND d.CustomerID = s.CustomerID)
 ),
-desc_counts AS (
-  SELECT StockCode, Description, count(*) AS n FROM step5 WHERE StockCode IS NOT NULL GROUP BY 1, 2
+{p}desc_counts AS (
+  SELECT StockCode, Description, count(*) AS n FROM {p}step5 WHERE StockCode IS NOT NULL GROUP BY 1, 2
 ),
-modes AS (
+{p}modes AS (
   SELECT StockCode, Description AS canon FROM (
-    SELECT *, row_number() OVER (PARTITION BY StockCode ORDER BY n DESC, Description ASC) AS rn FROM desc_counts
+    SELECT *, row_number() OVER (PARTITION BY StockCode ORDER BY n DESC, Description ASC) AS rn FROM {p}desc_counts
   ) WHERE rn = 1
 ),
-clean AS (
+{p}clean AS (
   SELECT s.InvoiceNo, s.StockCode, coalesce(m.canon, s.Description) AS Description, s.Quantity,
          s.InvoiceDate, s.UnitPrice, s.CustomerID, s.Country
-  FROM step5 s LEFT JOIN modes m ON s.StockCode = m.StockCode
-),
+  FROM {p}step5 s LEFT JOIN {p}modes m ON s.StockCode = m.StockCode
+)
+"""
+
+
+def clean_ctes(source: str, p: str = "") -> str:
+    """CTEs ``{p}staged`` to ``{p}clean``: staging and every cleaning rule over table or CTE ``source``."""
+    return CLEAN_CTES_TEMPLATE.format(p=p).replace("{source}", source)
+
+
+STAR_CTES = (
+    "\nWITH "
+    + clean_ctes("invoice_lines")
+    + r""",
 dim_customer AS (
   SELECT CAST(row_number() OVER (ORDER BY CustomerID ASC NULLS FIRST, Country ASC NULLS FIRST) AS INTEGER)
            AS customer_key, CustomerID, Country

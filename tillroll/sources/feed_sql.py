@@ -7,7 +7,7 @@ unambiguous); commas, digits and dates are unchanged, so record structure, the
 null marker (``\\x5CN``) and the date field can be judged on that text.
 """
 
-from tillroll.operators.star_sql import STAGED_SELECT, VALID_STOCK_CODE_SQL
+from tillroll.operators.star_sql import STAGED_SELECT, STAR_CTES, VALID_STOCK_CODE_SQL, clean_ctes
 from tillroll.sources.feed import FIELD_REGEX, RECORD_REGEX
 
 FEED_FILE_DELIVERIES_SQL = r"""
@@ -104,7 +104,7 @@ _NAMED_FIELDS = ", ".join(
     )
 )
 
-LANDING_CTES = (
+LANDING_BASE = (
     r"""
 WITH firsts AS (SELECT file_name, min(landed_at) AS landed_at FROM invoice_files GROUP BY file_name),
 recs AS (
@@ -143,13 +143,12 @@ landed AS (
   SELECT file_name, line_no, """
     + _NAMED_FIELDS
     + r""" FROM checked WHERE valid
-),
-staged AS ("""
-    + STAGED_SELECT.format(source="landed")
-    + """)
+)
 """
 )
 
+LANDING_CTES = LANDING_BASE + ", staged AS (" + STAGED_SELECT.format(source="landed") + ")\n"
+
 LAND_INVOICE_FILES_SQL = LANDING_CTES + "SELECT * FROM landed"
 
 FEED_QUARANTINE_SQL = LANDING_CTES + "SELECT file_name, line_no, text AS record FROM checked WHERE NOT valid"
@@ -184,3 +183,59 @@ SELECT
   CAST((SELECT count(*) FROM checked WHERE NOT valid) AS BIGINT) AS quarantined
 FROM staged
 """
+
+BATCH_CTES = (
+    LANDING_BASE
+    + ", "
+    + clean_ctes("landed", "b_")
+    + ", "
+    + STAR_CTES.replace("\nWITH \n", "\n", 1).lstrip()
+    + """
+, new_customers AS (
+  SELECT DISTINCT CustomerID, Country FROM b_clean n
+  WHERE CustomerID IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM dim_customer d WHERE d.CustomerID = n.CustomerID
+                                                 AND d.Country IS NOT DISTINCT FROM n.Country)
+),
+ext_customer AS (
+  SELECT * FROM dim_customer
+  UNION ALL
+  SELECT CAST((SELECT max(customer_key) FROM dim_customer)
+              + row_number() OVER (ORDER BY CustomerID, Country NULLS FIRST) AS INTEGER), CustomerID, Country
+  FROM new_customers
+),
+new_products AS (
+  SELECT StockCode, min(Description) AS Description FROM b_clean n
+  WHERE StockCode IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_product d WHERE d.StockCode = n.StockCode)
+  GROUP BY StockCode
+),
+ext_product AS (
+  SELECT * FROM dim_product
+  UNION ALL
+  SELECT CAST((SELECT max(product_key) FROM dim_product) + row_number() OVER (ORDER BY StockCode) AS INTEGER),
+         StockCode, Description
+  FROM new_products
+),
+batch_fact_base AS (
+  SELECT CAST(year(c.InvoiceDate) * 10000 + month(c.InvoiceDate) * 100 + day(c.InvoiceDate) AS INTEGER) AS date_key,
+         dc.customer_key, dp.product_key, c.InvoiceNo, c.Quantity, c.UnitPrice,
+         CAST(c.Quantity * c.UnitPrice AS DECIMAL(12,2)) AS total_amount
+  FROM b_clean c
+  JOIN ext_customer dc ON c.CustomerID = dc.CustomerID AND c.Country = dc.Country
+  JOIN ext_product dp ON c.StockCode = dp.StockCode
+  WHERE c.Quantity > 0 AND c.UnitPrice > 0 AND c.InvoiceDate IS NOT NULL
+)
+"""
+)
+
+APPEND_DIM_CUSTOMER_MEMBERS_SQL = BATCH_CTES + "SELECT * FROM ext_customer"
+
+APPEND_DIM_PRODUCT_MEMBERS_SQL = BATCH_CTES + "SELECT * FROM ext_product"
+
+INCREMENTAL_FACT_APPEND_SQL = BATCH_CTES + """
+SELECT CAST((SELECT max(sales_key) FROM fact)
+            + row_number() OVER (ORDER BY InvoiceNo, product_key, customer_key, date_key, Quantity, UnitPrice)
+            AS BIGINT) AS sales_key,
+       date_key, customer_key, product_key, InvoiceNo, Quantity, UnitPrice, total_amount
+FROM batch_fact_base
+"""
