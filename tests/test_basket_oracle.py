@@ -14,6 +14,10 @@ CASES = [
     ("product_pair_affinity", basket_sql.PRODUCT_PAIR_AFFINITY_SQL, False),
     ("product_recommendations", basket_sql.PRODUCT_RECOMMENDATIONS_SQL, False),
     ("basket_rules_by_region", basket_sql.BASKET_RULES_BY_REGION_SQL, False),
+    ("frequent_itemsets", basket_sql.FREQUENT_ITEMSETS_SQL, False),
+    ("frequent_itemsets_all_products", basket_sql.FREQUENT_ITEMSETS_ALL_PRODUCTS_SQL, False),
+    ("market_basket_rules", basket_sql.MARKET_BASKET_RULES_SQL, True),
+    ("association_rules_all_products", basket_sql.ASSOCIATION_RULES_ALL_PRODUCTS_SQL, True),
 ]
 
 

@@ -1,7 +1,9 @@
 """Plain-SQL statements of the basket listings and pair statistics.
 
-Frequent itemsets of unbounded size have no plain-SQL form here; the tests
-compare them with brute-force enumeration instead.
+Frequent itemsets of any size are found level by level in a recursive
+statement: each level extends the sets present in a basket by a larger item
+of the same basket and keeps the sets held by at least 1% of all baskets.
+Rules take every split of each set by bit mask.
 """
 
 from tillroll.operators.rfm_sql import RFM_CTES
@@ -71,3 +73,77 @@ JOIN r_counts ca ON ca.Region IS NOT DISTINCT FROM p.Region AND ca.product_key =
 JOIN r_counts cb ON cb.Region IS NOT DISTINCT FROM p.Region AND cb.product_key = p.product_b
 WHERE 100 * p.together >= n.n
 """
+
+
+def _itemsets_ctes(source: str) -> str:
+    """Level-wise frequent itemsets of any size over basket items ``source``; support counted against all baskets."""
+    return f"""
+, level (k, InvoiceNo, items, last) AS (
+  SELECT 1, InvoiceNo, [product_key], product_key FROM (
+    SELECT *, count(*) OVER (PARTITION BY product_key) AS c FROM {source}
+  ) WHERE 100 * c >= (SELECT n FROM n_baskets)
+  UNION ALL
+  SELECT k, InvoiceNo, items, last FROM (
+    SELECT l.k + 1 AS k, l.InvoiceNo, list_append(l.items, i.product_key) AS items, i.product_key AS last,
+           count(*) OVER (PARTITION BY list_append(l.items, i.product_key)) AS c
+    FROM level l JOIN {source} i ON i.InvoiceNo = l.InvoiceNo AND i.product_key > l.last
+  ) WHERE 100 * c >= (SELECT n FROM n_baskets)
+),
+fsets AS (SELECT items, CAST(count(*) AS BIGINT) AS freq FROM level GROUP BY items)
+"""
+
+
+_RULES = """
+, splits AS (
+  SELECT items, freq AS fac, unnest(range(1, (1 << len(items)) - 1)) AS mask FROM fsets WHERE len(items) >= 2
+),
+sides AS (
+  SELECT list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 1) AS ante,
+         list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 0) AS cons, fac
+  FROM splits
+),
+counted AS (
+  SELECT s.ante, s.cons, s.fac, a.freq AS fa, c.freq AS fc, (SELECT n FROM n_baskets) AS n
+  FROM sides s JOIN fsets a ON a.items = s.ante JOIN fsets c ON c.items = s.cons
+  WHERE CAST(s.fac AS HUGEINT) * (SELECT n FROM n_baskets) >= CAST(a.freq AS HUGEINT) * c.freq
+),
+m AS (SELECT *, fa / n AS a, fc / n AS c, fac / n AS s FROM counted)
+SELECT array_to_string(ante, ',') AS antecedents, array_to_string(cons, ',') AS consequents,
+       a AS antecedent_support, c AS consequent_support, s AS support,
+       s / a AS confidence, s / (a * c) AS lift, CAST(1.0 AS DOUBLE) AS representativity, s - a * c AS leverage,
+       CASE WHEN s / a <> 1.0 THEN (1 - c) / (1 - s / a) END AS conviction,
+       CASE WHEN greatest(s * (1 - a), a * (c - s)) = 0 THEN 0.0
+            ELSE (s - a * c) / greatest(s * (1 - a), a * (c - s)) END AS zhangs_metric,
+       s / (a + c - s) AS jaccard,
+       CASE WHEN c = 1.0 THEN 0.0 ELSE (s / a - c) / (1 - c) END AS certainty,
+       (s / a + s / c) / 2 AS kulczynski
+FROM m
+ORDER BY lift DESC, antecedents, consequents
+"""
+
+_TOP_ITEMS = """
+, top_items AS (
+  SELECT i.* FROM items i
+  JOIN (SELECT product_key FROM item_counts ORDER BY invoices DESC, product_key LIMIT 100) t
+    ON i.product_key = t.product_key
+)
+"""
+
+FREQUENT_ITEMSETS_ALL_PRODUCTS_SQL = (
+    BASKET_CTES.replace("WITH ", "WITH RECURSIVE ", 1)
+    + _itemsets_ctes("items")
+    + "SELECT items, freq, freq / (SELECT n FROM n_baskets) AS support FROM fsets"
+)
+
+FREQUENT_ITEMSETS_SQL = (
+    BASKET_CTES.replace("WITH ", "WITH RECURSIVE ", 1)
+    + _TOP_ITEMS
+    + _itemsets_ctes("top_items")
+    + "SELECT items, freq, freq / (SELECT n FROM n_baskets) AS support FROM fsets"
+)
+
+ASSOCIATION_RULES_ALL_PRODUCTS_SQL = BASKET_CTES.replace("WITH ", "WITH RECURSIVE ", 1) + _itemsets_ctes("items") + _RULES
+
+MARKET_BASKET_RULES_SQL = (
+    BASKET_CTES.replace("WITH ", "WITH RECURSIVE ", 1) + _TOP_ITEMS + _itemsets_ctes("top_items") + _RULES
+)
