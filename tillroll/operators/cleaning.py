@@ -89,6 +89,10 @@ def spread(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
+    # Scan positions are reproducible only straight off a file scan: after a
+    # shuffle the row order of a retried task may differ, so leave such input.
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        return df
     return df.withColumn("_scan_pos", F.monotonically_increasing_id()).repartition(cores, "_scan_pos").drop("_scan_pos")
 
 
