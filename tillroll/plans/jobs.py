@@ -59,8 +59,12 @@ def warehouse_build(raw: DataFrame, store: TableStore, keep: str = "none") -> Da
 
 
 def basket_rules(fact: DataFrame, top_n: int = 100, min_support: float = 0.01) -> DataFrame:
-    """Rules over the ``top_n`` products found on most invoices, every split, lift at least 1."""
-    items = materialize(basket.basket_items(fact))
+    """Rules over the ``top_n`` products found on most invoices, every split, lift at least 1.
+
+    ``fact`` should be a stored or checkpointed table: its basket items are read
+    three times (basket count, product ranking, baskets).
+    """
+    items = basket.basket_items(fact)
     n = items.select("InvoiceNo").distinct().count()
     sets = materialize(top_product_itemsets(items, n, top_n, min_support))
     return basket.association_rules(sets, n)
