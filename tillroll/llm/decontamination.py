@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import free_name, with_text_result
+from tillroll.llm.frames import free_name, merged_runs, with_text_result
 from tillroll.llm.text import PLAIN_WORD, Texts, Words, texts_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -180,21 +180,6 @@ def with_benchmark_matches(
     return out.withColumn(result, merged).drop(*[n for n in names if n != result])
 
 
-def merged_runs(runs: Column) -> Column:
-    """Overlapping and touching runs joined to longest ones, in order."""
-
-    def add(done: Column, run: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], run["end"]).alias("end"))
-        return F.when(
-            last["end"] >= run["start"],
-            F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(joined)),
-        ).otherwise(F.concat(done, F.array(run)))
-
-    empty = F.array().cast("array<struct<start:bigint,end:bigint>>")
-    return F.aggregate(F.array_sort(runs), empty, add)
-
-
 def hit_words(result: str = "matches") -> Column:
     """Words inside the runs of a result."""
     return F.aggregate(F.col(result)["runs"], F.lit(0).cast("bigint"), lambda n, run: n + run["end"] - run["start"])

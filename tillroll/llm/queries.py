@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, html, mixing, quality, similarity, tokens, toxicity, warc
+from tillroll.llm import decontamination, html, lines, mixing, passages, quality, similarity, tokens, toxicity, warc
 from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import read_table
 
@@ -101,3 +101,21 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("bigint").alias("refers_to"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that repeat earlier passages, and a digest of those that stay."""
+    found = passages.without_repeated_passages(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the line runs that stand in an earlier one."""
+    return lines.without_repeated_lines(read_table(spark, folder, "documents", ["doc_id", "text"]))
