@@ -19,7 +19,7 @@ class SparseRows:
 
     def __init__(self, features: np.ndarray, values: np.ndarray, bounds: np.ndarray):
         self.features, self.values, self.bounds = features, values, bounds
-        self.row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        self.row = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, self.values * weights[self.features], len(self.bounds) - 1)

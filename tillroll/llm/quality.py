@@ -23,7 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BITS = 17
 #: Labelled documents that the fit reads at most; a seeded hash of the document picks them.
-SAMPLE_DOCUMENTS = 3_000
+SAMPLE_DOCUMENTS = 2_000
 #: Calibrated probability of good quality from which a document is kept.
 KEEP_FROM = 0.5
 
@@ -159,8 +159,8 @@ def fit_quality(
     truth = np.array([r[0] for r in rows])
     if len(set(truth)) < 2:
         return None
-    features = [np.frombuffer(r[1], np.int32).astype(np.int64) for r in rows]
-    values = [np.frombuffer(r[2], np.float32).astype(np.float64) for r in rows]
+    features = [np.frombuffer(r[1], np.int32) for r in rows]
+    values = [np.frombuffer(r[2], np.float32) for r in rows]
     test = np.arange(len(rows)) % 4 == 3
 
     def pick(mask: np.ndarray) -> SparseRows:

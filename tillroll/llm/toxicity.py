@@ -27,7 +27,7 @@ BITS = 18
 #: Lengths in bytes of the word beginnings that are features beside the whole word.
 BEGINNINGS = (4, 5, 6)
 #: Labelled documents that the fit reads at most; a seeded hash of the document picks them.
-SAMPLE_DOCUMENTS = 6_000
+SAMPLE_DOCUMENTS = 4_000
 REJECT_FROM = 0.3
 STEPS = 16
 
@@ -110,15 +110,16 @@ class TokenField:
         return np.array(out)
 
 
-def toxic_features(features: np.ndarray, document: np.ndarray, toxic: np.ndarray, least: int = 5) -> np.ndarray:
+def toxic_features(tokens: list[np.ndarray], toxic: np.ndarray, least: int = 5) -> np.ndarray:
     """Features that mark toxic documents, most telling first.
 
     A feature must stand in ``least`` toxic documents and, but for one in fifty, in no
     clean one.  Documents that chosen features explain count a quarter for the next
     choice, so words that merely share a much copied toxic document are left out.
     """
-    seen = np.unique(features.astype(np.int64) * len(toxic) + np.repeat(document, features.shape[1]).reshape(features.shape))
-    feature, owner = seen // len(toxic), seen % len(toxic)
+    seen = [np.unique(t) for t in tokens]
+    feature = np.concatenate(seen)
+    owner = np.repeat(np.arange(len(toxic), dtype=np.int32), [len(s) for s in seen])
     bad = np.bincount(feature, toxic[owner], 1 << BITS)
     every = np.bincount(feature, minlength=1 << BITS)
     telling = (bad >= least) & (every - bad <= 0.02 * bad)
@@ -225,7 +226,7 @@ def fit_toxicity(
     bounds = np.cumsum([0, *map(len, tokens)])
     document = np.repeat(np.arange(len(rows)), np.diff(bounds))
     marks = np.zeros(1 << BITS, bool)
-    marks[toxic_features(features, document, toxic)] = True
+    marks[toxic_features(tokens, toxic)] = True
     toxic_token = marks[features].any(axis=1) & (toxic[document] == 1)
     field = fit_field(*_sequences(features, toxic_token, bounds))
     odds = field.toxic_odds(field.emissions(features), bounds[:-1], bounds[1:])
