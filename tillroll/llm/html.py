@@ -242,7 +242,8 @@ def labelled_layouts() -> list[tuple[Page, np.ndarray]]:
 def fit_on_pages(pages: DataFrame, page_id: str = "page_id", source: str = "html", sample: int = SAMPLE_PAGES) -> ContentModel:
     """Fit on the labelled layouts and on a seeded sample of pages that mark their main text themselves."""
     marked = pages.filter(F.lower(F.col(source)).rlike("<(article|main)[\\s>]"))
-    rows = marked.select(page_id, source).orderBy(F.xxhash64(F.col(page_id), F.lit(5)), page_id).limit(sample).collect()
+    chosen = marked.select(page_id).orderBy(F.xxhash64(F.col(page_id), F.lit(5)), page_id).limit(sample)
+    rows = sorted(pages.select(page_id, source).join(F.broadcast(chosen), page_id).collect())
     own = [(p, p.marked()) for p in (Page(r[1]) for r in rows)]
     return fit_content_model(labelled_layouts() * max(1, len(own) // 20) + own)
 
