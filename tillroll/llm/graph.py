@@ -11,17 +11,22 @@ from tillroll.session import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b); a component is named by its smallest node.
 
-    Each round moves every node to the smallest neighbour's smallest neighbour and drops
-    the edges inside what has met, so the graph at least halves along any path.
+    Each round points every node to its smallest neighbour, follows the pointers to their
+    ends by doubling, and drops the edges inside what has met.  At least half of the
+    nodes that still have edges go in a round.
     """
     edges = materialize(edges.select("a", "b").filter("a <> b").distinct())
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     labels = materialize(nodes.withColumn("component", F.col("node")))
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
-        up = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("up")))
-        top = up.select(F.col("node").alias("up"), F.col("up").alias("top"))
-        jump = materialize(up.join(top, "up").select("node", "top"))
+        jump = materialize(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("top")).select("node", F.least("node", "top").alias("top")))
+        while True:
+            further = jump.select(F.col("node").alias("top"), F.col("top").alias("end"))
+            longer = materialize(jump.join(further, "top").select("node", F.col("end").alias("top"), (F.col("end") < F.col("top")).alias("moved")))
+            jump = longer.drop("moved")
+            if longer.filter("moved").isEmpty():
+                break
         labels = materialize(
             labels.join(jump.withColumnRenamed("node", "component"), "component", "left").select(
                 "node", F.coalesce("top", "component").alias("component")

@@ -26,7 +26,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import SpanHasher, chunks, covered
+from tillroll.llm.text import CHUNK_BYTES, SpanHasher, chunks, covered
 from tillroll.session import materialize, shuffle_partitions
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,7 +37,7 @@ _PLACE_BITS = np.uint64(28)
 #: Runs of repeated tokens that are read to place the splitters.
 SPLITTER_SAMPLE = 64
 #: Suffixes that one range should hold.
-RANGE_SUFFIXES = 50_000
+RANGE_SUFFIXES = 25_000
 
 CHUNKS = "chunk bigint, doc_ids binary, bounds binary, text binary"
 
@@ -175,6 +175,11 @@ def _suffixes(packed: DataFrame, tokens: DataFrame, splitters: np.ndarray) -> Da
     return joined.mapInArrow(cut, "range int, chunk bigint, low binary, size binary, doc binary, around binary")
 
 
+def _places(counts: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each count, in a row."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def _repeats(table: pa.Table) -> pa.Table:
     """Byte spans of the chunks whose passages stand earlier in the same range of suffixes."""
     rows = table.to_pylist()
@@ -186,11 +191,17 @@ def _repeats(table: pa.Table) -> pa.Table:
     begin = np.cumsum(size) - size
     order = np.lexsort((low, doc))
     count = (size - PASSAGE + 1)[order]
-    inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    start = np.repeat(begin[order], count) + inner
+    inner = _places(count)
+    keys = [np.zeros(0, np.uint64)]
+    # Texts around the suffixes are hashed about a megabyte at a time.
+    for part in np.split(order, np.searchsorted(np.cumsum(size[order]), np.arange(CHUNK_BYTES, size.sum(), CHUNK_BYTES))):
+        around = text[np.repeat(begin[part], size[part]) + _places(size[part])]
+        passages = size[part] - PASSAGE + 1
+        start = np.repeat(np.cumsum(size[part]) - size[part], passages) + _places(passages)
+        keys.append(SpanHasher(around)(start, start + PASSAGE))
     # Passages come earliest first, so the first of equal ones is the one to keep.
-    _, first = np.unique(SpanHasher(text)(start, start + PASSAGE), return_index=True)
-    again = np.ones(len(start), bool)
+    _, first = np.unique(np.concatenate(keys), return_index=True)
+    again = np.ones(len(inner), bool)
     again[first] = False
     owner = np.repeat(order, count)[again]
     at = low[owner] + inner[again]
