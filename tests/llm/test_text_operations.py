@@ -140,7 +140,7 @@ def test_archives_give_back_every_page(spark, monkeypatch):
     monkeypatch.setattr(warc, "FRAME_BYTES", 2000)
     pages = [(doc, None if doc % 5 == 0 else f"http://x.example/{doc}\n", text) for doc, text in documents()]
     bundles = warc.to_bundles(frame(spark, pages, "page_id bigint, url string, html string")).collect()
-    found = {r["record_id"]: r for b in bundles for r in (warc.read_record(b.bundle, i.frame, i.offset) for i in b.index)}
+    found = {r["record_id"]: r for b in bundles for r in (warc.read_record(b.bundle, i.frame, i.offset) for i in b["index"])}
     first = {}
     for page, _, html_ in sorted(pages, key=lambda p: p[0]):
         body = (html_ or "").encode()
