@@ -27,7 +27,7 @@ BITS = 18
 #: Lengths in bytes of the word beginnings that are features beside the whole word.
 BEGINNINGS = (4, 5, 6)
 #: Labelled documents that the fit reads at most; a seeded hash of the document picks them.
-SAMPLE_DOCUMENTS = 4_000
+SAMPLE_DOCUMENTS = 2_500
 REJECT_FROM = 0.3
 STEPS = 16
 
