@@ -82,6 +82,9 @@ def test_kmeans_and_lifetime_value(fact):
     assert clusters.count() == fact.select("customer_key").distinct().count()
     clv = modeling.customer_lifetime_value(fact)
     assert clv.filter(F.col("clv") < 0).count() == 0
+    lifetimes = clv.join(modeling.customer_features(fact, rfm.analysis_date(fact)).select("customer_key", "recency"), "customer_key")
+    lapsed, active = (lifetimes.filter(c).agg(F.avg("expected_lifetime_months")).first()[0] for c in ("recency > 300", "recency < 30"))
+    assert lapsed < active
 
 
 def test_churn_model_beats_the_majority_on_held_out_customers(fact):

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.operators import cleaning
 from tillroll.plans import incremental
 from tillroll.sources import feed, tables
 from tillroll.sources.store import TableStore
@@ -87,7 +88,7 @@ def test_delivery_log(files):
 def test_ingest_resumes_after_a_stop(spark, files, scratch_dir):
     store = TableStore(spark, os.path.join(scratch_dir, "ingest"))
     days = sorted({r[0] for r in files.select(F.to_date("landed_at")).distinct().collect()})
-    half = dt.datetime.combine(days[len(days) // 2], dt.time.max)
+    half = days[len(days) // 2]
     assert incremental.load_new_files(files, store, half) > 0
 
     # A run that dies after writing its lines but before its commit leaves nothing visible.
@@ -124,3 +125,25 @@ def test_dimension_appends_keep_existing_rows(spark, sf001, files):
     again = incremental.append_customers(grown, batch)
     assert again.count() == grown.count()
     assert grown.select("CustomerID", "Country").distinct().count() == grown.count()
+
+
+def test_record_grammar_on_hand_made_lines(spark):
+    # Made-up records: an empty first field, a control character in quotes, a very long field, and broken quotes.
+    tail = b",2,3/7/2023 9:05,2.55,17850,United Kingdom"
+    long = b"x" * 100_000
+    rows = {
+        2: b",85123A,MUG" + tail,
+        3: b'536365,85123A,"A ""B"", \x85C"' + tail,
+        4: b'536365,85123A,"' + long + b'"' + tail,
+        5: b'536365,85123A,"MUG' + tail,
+        6: b'536365,85123A,M"UG' + tail,
+    }
+    lines = spark.createDataFrame([("f.csv", n, r) for n, r in rows.items()], "file_name string, line_no int, record binary")
+    found = {r["line_no"]: r for r in feed.parsed_records(lines).collect()}
+    assert [n for n in rows if found[n]["valid"]] == [2, 3, 4]
+    assert found[2]["InvoiceNo"] == "" and found[3]["Description"] == 'A "B", \x85C' and found[4]["Description"] == long.decode()
+
+
+def test_cleaning_keeps_a_null_invoice_number(spark):
+    rows = spark.createDataFrame([(None,), ("C1",), ("2",)], "InvoiceNo string")
+    assert {r[0] for r in cleaning.drop_cancellations(rows).collect()} == {None, "2"}

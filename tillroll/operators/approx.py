@@ -119,37 +119,13 @@ def approx_top_products_by_revenue(fact: DataFrame, min_share: float = 0.01, sla
     return exact.filter(F.col("revenue_estimate") >= F.lit(min_share * total)) if total > 0 else exact.limit(0)
 
 
-def sample_invoices(items: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
-    """Basket items of a hash-chosen share of invoices: the same invoices on every evaluation."""
-    if fraction >= 1.0:
-        return items
-    bucket = F.abs(F.xxhash64(F.col("InvoiceNo"), F.lit(seed))) % F.lit(1_000_000)
-    return items.filter(bucket < F.lit(int(fraction * 1_000_000)))
-
-
-def approx_frequent_pairs(
-    items: DataFrame,
-    n_baskets: int,
-    min_support: float = 0.01,
-    sample_baskets: int = 2_000_000,
-    seed: int = 42,
-) -> DataFrame:
-    """Product pairs with estimated support above the midpoint of [0.8, 1] x ``min_support`` from sampled invoices.
-
-    With ``sample_baskets`` invoices the standard error of a support near
-    ``min_support`` is below 1e-4, far inside the 0.002 absolute tolerance;
-    smaller inputs are used whole and the estimate is exact.
+def approx_frequent_pairs(items: DataFrame, n_baskets: int, min_support: float = 0.01) -> DataFrame:
+    """Product pairs with support of at least 0.9 x ``min_support``.
+
+    Products that cannot be in such a pair are pruned first, which leaves few enough
+    to count the pairs over all invoices at any size.
     """
-    fraction = min(1.0, sample_baskets / max(n_baskets, 1))
-    sample = sample_invoices(items, fraction, seed)
-    n_s = sample.select("InvoiceNo").distinct().count() if fraction < 1.0 else n_baskets
-    if n_s == 0:
-        return items.sparkSession.createDataFrame([], "product_a int, product_b int, support_estimate double")
-    threshold = 0.9 * min_support
-    frequent = item_counts(sample).filter(F.col("invoices") >= F.lit(threshold * n_s)).select("product_key")
-    pruned = sample.join(frequent, "product_key", "left_semi")
-    return (
-        pair_counts(pruned)
-        .select("product_a", "product_b", (F.col("together") / F.lit(n_s)).alias("support_estimate"))
-        .filter(F.col("support_estimate") >= F.lit(threshold))
-    )
+    least = F.lit(0.9 * min_support * n_baskets)
+    frequent = item_counts(items).filter(F.col("invoices") >= least).select("product_key")
+    pairs = pair_counts(items.join(frequent, "product_key", "left_semi")).filter(F.col("together") >= least)
+    return pairs.select("product_a", "product_b", (F.col("together") / F.lit(n_baskets)).alias("support_estimate"))

@@ -127,8 +127,8 @@ def drop_cancelled_originals(df: DataFrame, prefix: str = "C") -> DataFrame:
 
 
 def drop_cancellations(df: DataFrame, prefix: str = "C") -> DataFrame:
-    """Drop cancellation lines."""
-    return df.filter(~is_cancellation("InvoiceNo", prefix))
+    """Drop cancellation lines; a NULL invoice number is none."""
+    return df.filter(~F.coalesce(is_cancellation("InvoiceNo", prefix), F.lit(False)))
 
 
 def drop_cancellations_and_originals(df: DataFrame, prefix: str = "C") -> DataFrame:

@@ -17,6 +17,7 @@ from tillroll.functions import key_to_date
 from tillroll.operators.geo import attach_country, attach_region
 from tillroll.operators.ranking import grouped_buckets, ordinal_bucket_column, quantile_bucket_column
 from tillroll.operators.stats import exact_percentiles
+from tillroll.session import materialize
 
 MONEY = "decimal(22,2)"
 
@@ -366,3 +367,18 @@ def rfm_monthly_snapshots(fact: DataFrame) -> DataFrame:
     return seg.groupBy("snap", "segment").agg(F.count(F.lit(1)).alias("customers")).select(
         F.date_format("snap", "yyyy-MM").alias("year_month_col"), "segment", "customers"
     )
+
+
+def segment_migration_by_month(fact: DataFrame) -> DataFrame:
+    """Customers per pair of segments at one month end and the one before it.
+
+    A customer is in every snapshot from the first purchase on, so the segment before is
+    NULL exactly for those who first bought since the earlier month end.
+    """
+    seg = materialize(segments_by_snapshot(metrics_as_of(fact, month_ends(fact))))
+    earlier = Window.partitionBy("customer_key").orderBy("snap")
+    moves = seg.withColumn("segment_before", F.lag("segment").over(earlier))
+    later = moves.filter(F.col("snap") > F.lit(seg.agg(F.min("snap")).first()[0]))
+    return later.groupBy(
+        F.date_format("snap", "yyyy-MM").alias("year_month_col"), "segment_before", F.col("segment").alias("segment_after")
+    ).agg(F.count(F.lit(1)).alias("customers"))

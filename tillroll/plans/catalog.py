@@ -227,10 +227,15 @@ def rfm_monthly_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.rfm_monthly_snapshots(materialize(Star.from_folder(spark, folder).fact_lines))
 
 
+def segment_migration_matrix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by their segments at each month end and at the one before."""
+    return rfm.segment_migration_by_month(materialize(Star.from_folder(spark, folder).fact_lines))
+
+
 def analytics_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly refresh over the stored star schema (built first if the store has none)."""
+    """Weekly refresh over the star schema, which is built from the present invoice lines first."""
     store = jobs.default_store(spark, folder)
-    jobs.stored_or_built_fact(tables.invoice_lines(spark, folder), store)
+    jobs.warehouse_build(tables.invoice_lines(spark, folder), store)
     return jobs.analytics_refresh(store, tables.country_regions(spark, folder))
 
 
@@ -313,9 +318,8 @@ def late_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return feed.late_lines(tables.invoice_files(spark, folder))
 
 
-def _landing_days(files: DataFrame) -> list[dt.datetime]:
-    rows = files.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()
-    return [dt.datetime.combine(r["d"], dt.time.max) for r in rows]
+def _landing_days(files: DataFrame) -> list[dt.date]:
+    return [r["d"] for r in files.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()]
 
 
 def incremental_feed_load(spark: SparkSession, folder: str) -> DataFrame:

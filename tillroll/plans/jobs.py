@@ -102,13 +102,6 @@ def analytics_refresh(store: TableStore, lookup: DataFrame) -> DataFrame:
     return store.read("rfm_customer_segments")
 
 
-def stored_or_built_fact(raw: DataFrame, store: TableStore) -> DataFrame:
-    """The store's committed fact table, building the warehouse first when there is none."""
-    if not store.has("fact_sales"):
-        warehouse_build(raw, store)
-    return store.read("fact_sales")
-
-
 __all__ = [
     "WAREHOUSE_TABLES",
     "REFRESH_TABLES",
@@ -116,5 +109,4 @@ __all__ = [
     "warehouse_build",
     "basket_rules",
     "analytics_refresh",
-    "stored_or_built_fact",
 ]

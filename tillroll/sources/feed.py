@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.parsing import INVOICE_DATE_PATTERN, INVOICE_DATE_REGEX
 from tillroll.sources.tables import RAW_LINE_COLUMNS
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-RECORD_REGEX = "^" + _FIELD + "(?:," + _FIELD + "){7}$"
-FIELD_REGEX = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# Records are matched with a comma put in front, so that every field follows one.
+# Possessive repeats keep long quoted fields from growing the matcher's stack.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+RECORD_REGEX = r"\A(?:," + _FIELD + r"){8}\z"
+FIELD_REGEX = ",(" + _FIELD + ")"
 NULL_MARK = "\\N"
 HEADER_LINE = 1
 
@@ -42,7 +44,7 @@ def first_deliveries(files: DataFrame) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return (
         F.when(field == F.lit(NULL_MARK), F.lit(None).cast("string"))
         .when(field.startswith('"'), inner)
@@ -57,8 +59,9 @@ def _is_int(c: Column) -> Column:
 def parsed_records(lines: DataFrame) -> DataFrame:
     """Data records (header excluded) with ``valid`` and the eight fields as text."""
     body = decoded(lines.filter(F.col("line_no") != HEADER_LINE))
-    shaped = F.col("text").rlike(RECORD_REGEX)
-    raw_fields = F.regexp_extract_all(F.col("text"), F.lit(FIELD_REGEX), 1)
+    led = F.concat(F.lit(","), F.col("text"))
+    shaped = led.rlike(RECORD_REGEX)
+    raw_fields = F.regexp_extract_all(led, F.lit(FIELD_REGEX), 1)
     # Unquote the whole field array once; each named field is then a cheap array lookup.
     fields = body.withColumn("_f", F.when(shaped, F.transform(raw_fields, _unquote)))
     named = fields.select("*", *[F.col("_f")[i].alias(name) for i, name in enumerate(RAW_LINE_COLUMNS)])

@@ -8,7 +8,9 @@ null marker (``\\x5CN``) and the date field can be judged on that text.
 """
 
 from tillroll.operators.star_sql import STAGED_SELECT, STAR_CTES, VALID_STOCK_CODE_SQL, clean_ctes
-from tillroll.sources.feed import FIELD_REGEX, RECORD_REGEX
+# The grammar of a record with a comma in front, without the possessive repeats that this SQL dialect lacks.
+FIELD_REGEX = r',("(?:[^"]|"")*"|[^,"]*)'
+RECORD_REGEX = r'(?:,(?:"(?:[^"]|"")*"|[^,"]*)){8}'
 
 FEED_FILE_DELIVERIES_SQL = r"""
 WITH per AS (SELECT file_name, landed_at, count(*) AS n FROM invoice_files GROUP BY 1, 2),
@@ -54,9 +56,9 @@ recs AS (
   WHERE f.line_no <> 1
 ),
 fields AS (
-  SELECT *, CASE WHEN regexp_full_match(text, '"""
+  SELECT *, CASE WHEN regexp_full_match(',' || text, '"""
     + RECORD_REGEX.replace("'", "''")
-    + r"""') THEN regexp_extract_all(text, '"""
+    + r"""') THEN regexp_extract_all(',' || text, '"""
     + FIELD_REGEX.replace("'", "''")
     + r"""', 1) END AS raw
   FROM recs
@@ -116,9 +118,9 @@ recs AS (
   WHERE f.line_no <> 1
 ),
 fields AS (
-  SELECT *, CASE WHEN regexp_full_match(text, '"""
+  SELECT *, CASE WHEN regexp_full_match(',' || text, '"""
     + RECORD_REGEX.replace("'", "''")
-    + r"""') THEN regexp_extract_all(text, '"""
+    + r"""') THEN regexp_extract_all(',' || text, '"""
     + FIELD_REGEX.replace("'", "''")
     + r"""', 1) END AS raw
   FROM recs
