@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import free_name, with_text_result
-from tillroll.llm.logistic import fit_calibration, sigmoid
+from tillroll.llm.logistic import fit_calibration, release_memory, sigmoid
 from tillroll.llm.text import PLAIN_WORD, Texts, Words, per_text
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -215,7 +215,15 @@ def fit_toxicity(
         return values
 
     rows = with_text_result(joined, text, "_tokens", "binary", compute).select("_label", "_tokens").distinct().collect()
-    rows = sorted((r[0], bytes(r[1])) for r in rows)
+    field = _fitted([(r[0], bytes(r[1])) for r in rows])
+    del rows
+    release_memory()
+    return field
+
+
+def _fitted(rows: list[tuple[int, bytes]]) -> TokenField:
+    """Field fitted to (label, packed token features) of each document."""
+    rows = sorted(rows)
     width = 1 + len(BEGINNINGS)
     toxic = np.array([r[0] for r in rows], np.int64)
     tokens = [np.frombuffer(r[1], np.int32).reshape(-1, width) for r in rows]
