@@ -231,7 +231,7 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     ranges = shuffle_partitions(docs.sparkSession)
     packed = materialize(packed_chunks(docs, doc_id, text))
     tokens = materialize(repeated_tokens(packed, ranges))
-    sample = [np.frombuffer(r[0], np.uint64) for r in tokens.select("tokens").limit(SPLITTER_SAMPLE).collect()]
+    sample = [np.frombuffer(r[0], np.uint64) for r in tokens.select("tokens").orderBy(F.xxhash64("tokens")).limit(SPLITTER_SAMPLE).collect()]
     total = tokens.agg(F.sum(F.octet_length("tokens")) / 8).first()[0] or 0
     parts = max(ranges, int(total // RANGE_SUFFIXES))
     sampled = np.sort(np.concatenate(sample)) if sample else np.zeros(0, np.uint64)
