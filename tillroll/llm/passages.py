@@ -158,7 +158,7 @@ def _suffixes(packed: DataFrame, tokens: DataFrame, splitters: np.ndarray) -> Da
             out = []
             if later.any():
                 spans = np.stack([low[later], end[later]]).astype(np.uint32)
-                out.append((-1, row["chunk"], spans.tobytes(), b"", b"", b""))
+                out.append((-1 - row["chunk"] % 1009, row["chunk"], spans.tobytes(), b"", b"", b""))
             low, end, doc, token = low[~later], end[~later], doc[~later], found.tokens[keep][~later]
             place = np.searchsorted(splitters, token, "right")
             order = np.argsort(place, kind="stable")
@@ -182,6 +182,8 @@ def _places(counts: np.ndarray) -> np.ndarray:
 
 def _repeats(table: pa.Table) -> pa.Table:
     """Byte spans of the chunks whose passages stand earlier in the same range of suffixes."""
+    if table["range"][0].as_py() < 0:  # repeats that their chunk has found itself
+        return pa.table({"chunk": table["chunk"], "spans": table["low"]})
     rows = table.to_pylist()
     low = np.concatenate([np.frombuffer(r["low"], np.uint32) for r in rows]).astype(np.int64)
     size = np.concatenate([np.frombuffer(r["size"], np.uint16) for r in rows]).astype(np.int64)
@@ -236,10 +238,9 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     parts = max(ranges, int(total // RANGE_SUFFIXES))
     sampled = np.sort(np.concatenate(sample)) if sample else np.zeros(0, np.uint64)
     splitters = sampled[np.arange(1, parts) * len(sampled) // parts] if len(sampled) else sampled
-    suffixes = materialize(_suffixes(packed, tokens, splitters))
-    inside = suffixes.filter("range < 0").select("chunk", F.col("low").alias("spans"))
-    across = suffixes.filter("range >= 0").groupBy("range").applyInArrow(_repeats, "chunk bigint, spans binary")
-    spans = inside.union(across).groupBy("chunk").agg(F.collect_list("spans").alias("spans"))
+    suffixes = _suffixes(packed, tokens, splitters)
+    repeats = suffixes.groupBy("range").applyInArrow(_repeats, "chunk bigint, spans binary")
+    spans = repeats.groupBy("chunk").agg(F.collect_list("spans").alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
