@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tests.llm.rows import documents, frame
-from tillroll.llm import lines, passages, similarity
+from tillroll.llm import graph, lines, passages, similarity
 from tillroll.llm.graph import connected_components
 
 
@@ -24,7 +24,9 @@ def components(links, nodes):
     return {n: top(n) for n in nodes}
 
 
-def test_components_of_a_path_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("at_once", [1000, 3])
+def test_components_of_a_path_a_star_and_a_loop(spark, monkeypatch, at_once):
+    monkeypatch.setattr(graph, "EDGES_AT_ONCE", at_once)
     edges = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 120)] + [(7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()))
     assert found == components(edges, {n for e in edges if e[0] != e[1] for n in e})
