@@ -151,25 +151,13 @@ def drop_invalid_stock_codes(df: DataFrame) -> DataFrame:
     return df.filter(F.coalesce(valid_stock_code(), F.lit(True)))
 
 
-def repeated_keys(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """(InvoiceNo, StockCode, CustomerID) keys, all non-NULL, held by two or more rows, with their row count."""
-    keys = keys or DUPLICATE_KEY
-    present = df
-    for k in keys:
-        present = present.filter(F.col(k).isNotNull())
-    # Partial aggregation runs before the shuffle, so a hot key sends one row per task.
-    return present.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
-
-
 def drop_duplicate_keys(df: DataFrame, keep: str = "none") -> DataFrame:
     """Remove repeated (InvoiceNo, StockCode, CustomerID) keys; rows with a NULL in the key are exempt.
 
     ``keep='none'`` drops every row of a repeated key.  ``keep='first'`` keeps the
     first row by InvoiceDate, Quantity, UnitPrice, Description, Country, NULLs first.
     """
-    if keep == "none":
-        return df.join(repeated_keys(df).select(*DUPLICATE_KEY), DUPLICATE_KEY, "left_anti")
-    if keep != "first":
+    if keep not in ("none", "first"):
         raise ValueError("keep must be 'none' or 'first'")
     has_key = F.col("InvoiceNo").isNotNull() & F.col("StockCode").isNotNull() & F.col("CustomerID").isNotNull()
     keyed = df.filter(has_key)
@@ -177,7 +165,10 @@ def drop_duplicate_keys(df: DataFrame, keep: str = "none") -> DataFrame:
     # aggregation collapses a hot key before the shuffle.  Struct ordering puts
     # NULL fields first.
     ordered = F.struct(*[F.col(c) for c in ("InvoiceDate", "Quantity", "UnitPrice", "Description", "Country")])
-    first = keyed.groupBy(*DUPLICATE_KEY).agg(F.min(ordered).alias("_first")).select(
+    groups = keyed.groupBy(*DUPLICATE_KEY).agg(F.min(ordered).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    if keep == "none":
+        groups = groups.filter("_rows = 1")
+    first = groups.select(
         *DUPLICATE_KEY, *[F.col("_first")[c].alias(c) for c in ("InvoiceDate", "Quantity", "UnitPrice", "Description", "Country")]
     )
     return first.select(*LINE_COLUMNS).unionByName(df.filter(~has_key).select(*LINE_COLUMNS))
@@ -246,7 +237,6 @@ __all__ = [
     "drop_non_positive",
     "drop_missing_customer",
     "drop_invalid_stock_codes",
-    "repeated_keys",
     "drop_duplicate_keys",
     "description_modes",
     "canonical_descriptions",

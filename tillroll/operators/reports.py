@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import is_cancellation, key_to_date
+from tillroll.functions.dates import year_month
 
 MONEY = "decimal(22,2)"
 
@@ -75,6 +76,29 @@ def sales_by_region_month(fact: DataFrame, dates: DataFrame, regions: DataFrame)
     )
 
 
+def sales_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per month of either fact table: sales in both, their difference, and invoices that came and went."""
+    sides = before.withColumn("_new", F.lit(False)).unionByName(after.withColumn("_new", F.lit(True)))
+    amount, new = F.col("total_amount"), F.col("_new")
+    invoices = sides.groupBy(year_month(key_to_date("date_key")).alias("year_month_col"), "InvoiceNo").agg(
+        F.sum(F.when(~new, amount)).alias("_before"),
+        F.sum(F.when(new, amount)).alias("_after"),
+        F.bool_and("_new").alias("_added"),
+        (~F.bool_or("_new")).alias("_removed"),
+    )
+    known = F.col("InvoiceNo").isNotNull()
+    months = invoices.groupBy("year_month_col").agg(
+        F.coalesce(F.sum("_before"), F.lit(0)).cast(MONEY).alias("sales_before"),
+        F.coalesce(F.sum("_after"), F.lit(0)).cast(MONEY).alias("sales_after"),
+        F.count_if(known & F.col("_added")).alias("invoices_added"),
+        F.count_if(known & F.col("_removed")).alias("invoices_removed"),
+    )
+    change = (F.col("sales_after") - F.col("sales_before")).cast(MONEY)
+    return months.select(
+        "year_month_col", "sales_before", "sales_after", change.alias("change"), "invoices_added", "invoices_removed"
+    )
+
+
 def customer_months(fact: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
     """Distinct (CustomerID, month) pairs with fact rows; a customer is a CustomerID over all its keys."""
     return (

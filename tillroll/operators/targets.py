@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 from tillroll.sources.store import TableStore, new_run_id
 
 TARGET_TABLE = "revenue_targets"
-TARGET_SCHEMA = "Year int, MonthNo int, Month string, TargetRevenue decimal(18,2)"
-TARGET_COLUMNS = ["Year", "MonthNo", "Month", "TargetRevenue"]
+REFUSED_TABLE = "refused_workbooks"
+TYPES = {"Year": "int", "MonthNo": "int", "Region": "string", "Month": "string", "TargetRevenue": "decimal(18,2)"}
+MONTH_KEY = ["Year", "MonthNo"]
+REGION_KEY = ["Year", "MonthNo", "Region"]
+
+
+def target_schema(key: list[str]) -> str:
+    return ", ".join(f"{c} {TYPES[c]}" for c in [*key, "Month", "TargetRevenue"])
+
+
+TARGET_SCHEMA = target_schema(MONTH_KEY)
 
 
 @dataclass
@@ -20,57 +29,58 @@ class AppendReport:
     refused: dict[str, str] = field(default_factory=dict)
 
 
-def typed_targets(rows: DataFrame) -> DataFrame:
+def typed_targets(rows: DataFrame, key: list[str] = MONTH_KEY) -> DataFrame:
     """Sheet rows without the blank ones, typed as stored: target rounded half away from zero to cents."""
-    blank = F.col("Year").isNull() & F.col("MonthNo").isNull() & F.col("Month").isNull() & F.col("TargetRevenue").isNull()
-    return rows.filter(~blank).select(
-        F.col("Year").cast("int").alias("Year"),
-        F.col("MonthNo").cast("int").alias("MonthNo"),
-        F.col("Month").cast("string").alias("Month"),
-        F.col("TargetRevenue").cast("decimal(18,2)").alias("TargetRevenue"),
-    )
+    columns = [*key, "Month", "TargetRevenue"]
+    return rows.dropna("all", subset=columns).select(*[F.col(c).cast(TYPES[c]).alias(c) for c in columns])
 
 
-def key_problem(batch: DataFrame, stored: DataFrame) -> str | None:
+def key_problem(batch: DataFrame, stored: DataFrame, key: list[str] = MONTH_KEY) -> str | None:
     """Why ``batch`` may not be appended to ``stored``, or None when its keys are sound."""
-    checks = batch.agg(
-        F.count_if(F.col("Year").isNull() | F.col("MonthNo").isNull()).alias("missing"),
-        (F.count(F.lit(1)) - F.count_distinct("Year", "MonthNo")).alias("repeated"),
-    ).first()
-    if checks["missing"]:
-        return "a row lacks Year or MonthNo"
-    if checks["repeated"]:
-        return "a (Year, MonthNo) repeats inside the workbook"
-    if batch.join(stored, ["Year", "MonthNo"], "left_semi").limit(1).count():
-        return "a (Year, MonthNo) is already stored"
+    names = ", ".join(key)
+    if not batch.filter(" or ".join(f"{c} is null" for c in key)).isEmpty():
+        return f"a row lacks one of {names}"
+    if not batch.groupBy(*key).count().filter("count > 1").isEmpty():
+        return f"a key ({names}) repeats inside the workbook"
+    if not batch.join(stored, key, "left_semi").isEmpty():
+        return f"a key ({names}) is already stored"
     return None
 
 
-def append_revenue_targets(store: TableStore, batch: DataFrame) -> str | None:
+def stored_targets(store: TableStore, key: list[str] = MONTH_KEY) -> DataFrame:
+    """All targets appended so far."""
+    return store.read_all(TARGET_TABLE, target_schema(key))
+
+
+def append_revenue_targets(store: TableStore, batch: DataFrame, key: list[str] = MONTH_KEY) -> str | None:
     """Append one workbook's typed rows if its keys are sound; returns the refusal reason or None."""
-    stored = store.read_all(TARGET_TABLE, TARGET_SCHEMA)
-    problem = key_problem(batch, stored)
+    problem = key_problem(batch, stored_targets(store, key), key)
     if problem is None:
-        store.write({TARGET_TABLE: batch.select(*TARGET_COLUMNS)}, new_run_id())
+        store.write({TARGET_TABLE: batch}, new_run_id())
     return problem
 
 
-def load_revenue_targets(store: TableStore, sheet_rows: DataFrame) -> tuple[DataFrame, AppendReport]:
-    """Append workbooks one by one in ascending name, refusing any whose month keys are unsound.
+def load_revenue_targets(
+    store: TableStore, sheet_rows: DataFrame, key: list[str] = MONTH_KEY
+) -> tuple[DataFrame, AppendReport]:
+    """Append workbooks one by one in ascending name, refusing any whose keys are unsound.
 
     The workbooks are a handful of small files, read in name order; each
     accepted workbook is one commit of the store, so a refusal writes nothing.
+    The refused ones are stored with the reason.
     """
     report = AppendReport()
     names = [r["workbook"] for r in sheet_rows.select("workbook").distinct().orderBy("workbook").collect()]
     for name in names:
-        batch = typed_targets(sheet_rows.filter(F.col("workbook") == name))
-        problem = append_revenue_targets(store, batch)
+        batch = typed_targets(sheet_rows.filter(F.col("workbook") == name), key)
+        problem = append_revenue_targets(store, batch, key)
         if problem is None:
             report.accepted.append(name)
         else:
             report.refused[name] = problem
-    return store.read_all(TARGET_TABLE, TARGET_SCHEMA), report
+    refused = sheet_rows.sparkSession.createDataFrame(list(report.refused.items()), "workbook string, reason string")
+    store.write({REFUSED_TABLE: refused})
+    return stored_targets(store, key), report
 
 
 def revenue_vs_target(monthly_sales: DataFrame, targets: DataFrame) -> DataFrame:
@@ -89,3 +99,23 @@ def revenue_vs_target(monthly_sales: DataFrame, targets: DataFrame) -> DataFrame
             "attainment"
         ),
     )
+
+
+def regional_revenue_vs_target(regional_sales: DataFrame, targets: DataFrame) -> DataFrame:
+    """Monthly sales per sales region beside the region's target; sales without a region never have one."""
+    sales = regional_sales.select(
+        "Region",
+        F.substring("year_month_col", 1, 4).cast("int").alias("Year"),
+        F.substring("year_month_col", 6, 2).cast("int").alias("MonthNo"),
+        "total_sales",
+    )
+    actual = F.coalesce("total_sales", F.lit(0)).cast("decimal(22,2)")
+    target = F.col("TargetRevenue")
+    return sales.join(targets.drop("Month"), ["Region", "Year", "MonthNo"], "full").select(
+        "Region",
+        "Year",
+        "MonthNo",
+        actual.alias("actual_sales"),
+        target.alias("target"),
+        F.when(target != 0, actual.cast("double") / target.cast("double")).alias("attainment"),
+    )

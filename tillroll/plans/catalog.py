@@ -15,11 +15,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import key_to_date, year_month
 from tillroll.operators import approx, basket, cleaning, geo, modeling, quality, reports, rfm, targets, warehouse
 from tillroll.plans import incremental, jobs
 from tillroll.plans.star import Star
 from tillroll.session import checkpoint_dir, materialize
-from tillroll.sources import feed, tables
+from tillroll.sources import csv_files, feed, tables, workbooks
 from tillroll.sources.store import TableStore, new_run_id
 from tillroll.streaming import feed_stream
 
@@ -43,7 +44,8 @@ def clean_invoice_lines_keep_first(spark: SparkSession, folder: str) -> DataFram
 
 def clean_data_verification(spark: SparkSession, folder: str) -> DataFrame:
     """Audit counts of the clean layer."""
-    return quality.quality_report(Star.from_folder(spark, folder).clean)
+    s = Star.from_folder(spark, folder)
+    return s.stored("clean_data_verification", lambda: quality.quality_report(s.clean))
 
 
 def staging_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +76,21 @@ def star_orphan_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store every warehouse layer; returns the stored fact table."""
-    return jobs.warehouse_build(tables.invoice_lines(spark, folder), jobs.default_store(spark, folder))
+    s = Star.from_folder(spark, folder)
+    return jobs.warehouse_build(s.raw, s.store, source=s.source)
+
+
+def load_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load the shop system's CSV export at ``path`` into the raw table of eight text columns."""
+    store = jobs.default_store(spark, path)
+    store.write({"raw_data": csv_files.read_raw_csv(spark, path)})
+    return store.read("raw_data")
+
+
+def cleaning_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every landed line, to reconcile reported sales with the raw export."""
+    s = Star.from_folder(spark, folder)
+    return quality.reconciliation(s.raw, s.staged, s.clean, s.fact)
 
 
 # ------------------------------------------------------------- audit listings
@@ -182,17 +198,23 @@ def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.rfm_scores(metrics).select(*rfm.SCORE_COLUMNS)
 
 
-def _scored(spark: SparkSession, folder: str) -> DataFrame:
+def _segments(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """Customers with and without a sales region, scored and stored together once per version of their inputs."""
     s = Star.from_folder(spark, folder)
-    return materialize(rfm.scored_customers(s.fact_lines, s.dim_customer, tables.country_regions(spark, folder)))
+    source = tables.version(spark, folder, "invoice_lines", "country_regions")
+    names = ["rfm_customer_segments", "rfm_invalid_countries"]
+    if s.store.latest_run(names[0], source) is None:
+        scored = materialize(rfm.scored_customers(s.fact_lines, s.dim_customer, tables.country_regions(spark, folder)))
+        s.store.write(dict(zip(names, rfm.split_by_region(scored))), new_run_id(source))
+    return [s.store.read(name, source) for name in names]
 
 
 def rfm_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.split_by_region(_scored(spark, folder))[0]
+    return _segments(spark, folder)[0]
 
 
 def rfm_invalid_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.split_by_region(_scored(spark, folder))[1]
+    return _segments(spark, folder)[1]
 
 
 def segment_members(spark: SparkSession, folder: str, segment: str = "Champions") -> DataFrame:
@@ -224,19 +246,42 @@ def segment_migration(spark: SparkSession, folder: str, cut_date: dt.date = dt.d
 
 
 def rfm_monthly_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_monthly_snapshots(materialize(Star.from_folder(spark, folder).fact_lines))
+    return rfm.rfm_monthly_snapshots(Star.from_folder(spark, folder).fact_lines)
 
 
 def segment_migration_matrix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Customers by their segments at each month end and at the one before."""
-    return rfm.segment_migration_by_month(materialize(Star.from_folder(spark, folder).fact_lines))
+    return rfm.segment_migration_by_month(Star.from_folder(spark, folder).fact_lines)
 
 
 def analytics_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly refresh over the star schema, which is built from the present invoice lines first."""
-    store = jobs.default_store(spark, folder)
-    jobs.warehouse_build(tables.invoice_lines(spark, folder), store)
-    return jobs.analytics_refresh(store, tables.country_regions(spark, folder))
+    """Weekly refresh over the star schema of the present invoice lines."""
+    s = Star.from_folder(spark, folder)
+    source = tables.version(spark, folder, "invoice_lines", "country_regions")
+    return jobs.analytics_refresh(s.store, s.fact, s.dim_customer, tables.country_regions(spark, folder), source)
+
+
+def _weekly(spark: SparkSession, folder: str) -> Star:
+    """History and weekly files as one set of raw lines, with stored layers of its own."""
+    landed = feed.land(tables.invoice_files(spark, folder)).select(*tables.RAW_LINE_COLUMNS)
+    return Star(
+        tables.invoice_lines(spark, folder).unionByName(landed),
+        store=jobs.default_store(spark, folder + "#weekly"),
+        source=tables.version(spark, folder, "invoice_lines", "invoice_files"),
+    )
+
+
+def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the export files, rebuild the warehouse over history and files, and refresh every result table."""
+    s = _weekly(spark, folder)
+    jobs.warehouse_build(s.raw, s.store, source=s.source)
+    s.store.write({"feed_quarantine": feed_quarantine(spark, folder)}, new_run_id(s.source))
+    return jobs.analytics_refresh(s.store, s.fact, s.dim_customer, tables.country_regions(spark, folder), s.source)
+
+
+def monthly_sales_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How the weekly files change the sales already reported per month."""
+    return reports.sales_restatement(Star.from_folder(spark, folder).fact, _weekly(spark, folder).fact)
 
 
 # ------------------------------------------------------------- baskets
@@ -256,7 +301,25 @@ def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_basket_rules(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.basket_rules(materialize(Star.from_folder(spark, folder).fact_lines))
+    s = Star.from_folder(spark, folder)
+    rules = s.stored("market_basket_rules", lambda: jobs.basket_rules(s.fact_lines))
+    return rules.orderBy(F.desc("lift"), "antecedents", "consequents")
+
+
+def basket_rules_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Association rules mined within each invoice month, to see seasonal bundles."""
+    fact = Star.from_folder(spark, folder).fact.filter(F.col("InvoiceNo").isNotNull())
+    month = year_month(key_to_date("date_key")).alias("year_month_col")
+    items = materialize(fact.select(month, "InvoiceNo", "product_key").distinct())
+    sets = materialize(basket.grouped_itemsets(items, "year_month_col"))
+    rules = basket.rule_counts(sets, F.col("baskets"), keys=["year_month_col"])
+    return basket.rule_report(rules, ["year_month_col"])
+
+
+def customer_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five products to offer each customer next, by the basket rules."""
+    fact = Star.from_folder(spark, folder).fact
+    return basket.customer_recommendations(fact, jobs.basket_rule_counts(fact))
 
 
 def _all_items(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
@@ -345,12 +408,33 @@ def append_dim_product_members(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.append_products(s.dim_product, _weekly_batch(spark, folder))
 
 
+def append_dim_date_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Date dimension with the weekly files' new calendar days."""
+    dates = Star.from_folder(spark, folder).dim_date
+    return dates.unionByName(incremental.new_dates(dates, _weekly_batch(spark, folder)))
+
+
 def incremental_fact_append(spark: SparkSession, folder: str) -> DataFrame:
-    s = Star.from_folder(spark, folder)
-    batch = _weekly_batch(spark, folder)
-    customers = materialize(incremental.append_customers(s.dim_customer, batch))
-    products = materialize(incremental.append_products(s.dim_product, batch))
-    return incremental.append_facts(s.fact, batch, customers, products)
+    """Append the weekly files' facts with the members and days they need, in one commit; returns the new facts.
+
+    The appended rows of each table lie in a store beside the star schema, under the
+    version of their inputs, so a rerun over the same files adds nothing.
+    """
+    store = jobs.default_store(spark, folder + "#appended")
+    source = tables.version(spark, folder, "invoice_lines", "invoice_files")
+    if store.latest_run("fact_sales", source) is None:
+        s = Star.from_folder(spark, folder)
+        batch = _weekly_batch(spark, folder)
+        customers = materialize(incremental.append_customers(s.dim_customer, batch))
+        products = materialize(incremental.append_products(s.dim_product, batch))
+        added = {
+            "dim_customer": customers.join(s.dim_customer, "customer_key", "left_anti"),
+            "dim_product": products.join(s.dim_product, "product_key", "left_anti"),
+            "dim_date": incremental.new_dates(s.dim_date, batch),
+            "fact_sales": incremental.append_facts(s.fact, batch, customers, products),
+        }
+        store.write(added, new_run_id(source))
+    return store.read("fact_sales", source)
 
 
 # ------------------------------------------------------------- revenue targets
@@ -372,6 +456,23 @@ def revenue_vs_target(spark: SparkSession, folder: str) -> DataFrame:
     return targets.revenue_vs_target(sales_by_month(spark, folder), stored)
 
 
+def revenue_vs_target_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales per sales region beside the region's stored targets."""
+    stored, _ = targets.load_revenue_targets(
+        _targets_store(spark), tables.region_targets(spark, folder), targets.REGION_KEY
+    )
+    return targets.regional_revenue_vs_target(sales_by_region_month(spark, folder), stored)
+
+
+def read_target_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed target rows of the uploaded workbooks; unreadable ones are stored with the reason."""
+    parsed = materialize(workbooks.parsed_workbooks(tables.target_workbooks(spark, folder)))
+    read, broken = parsed.filter("problem is null").drop("problem"), parsed.filter("problem is not null")
+    store = jobs.default_store(spark, folder + "#workbooks")
+    store.write({"target_rows": read, "unreadable_workbooks": broken.select("workbook", "problem")})
+    return store.read("target_rows")
+
+
 # ------------------------------------------------------------- streaming
 
 
@@ -423,7 +524,7 @@ def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_top_products_by_revenue(materialize(Star.from_folder(spark, folder).fact_lines))
+    return approx.approx_top_products_by_revenue(Star.from_folder(spark, folder).fact_lines)
 
 
 def approx_frequent_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,16 +536,21 @@ def approx_frequent_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.kmeans_segments(materialize(Star.from_folder(spark, folder).fact_lines))
+    return modeling.kmeans_segments(Star.from_folder(spark, folder).fact_lines)
 
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.customer_lifetime_value(materialize(Star.from_folder(spark, folder).fact_lines))
+    return modeling.customer_lifetime_value(Star.from_folder(spark, folder).fact_lines)
+
+
+def clv_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The spend forecast checked on the last half-year."""
+    return modeling.clv_backtest(Star.from_folder(spark, folder).fact_lines)
 
 
 def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.churn_propensity(materialize(Star.from_folder(spark, folder).fact_lines))
+    return modeling.churn_propensity(Star.from_folder(spark, folder).fact_lines)
 
 
 def clv_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.clv_forecast(materialize(Star.from_folder(spark, folder).fact_lines))
+    return modeling.clv_forecast(Star.from_folder(spark, folder).fact_lines)

@@ -31,18 +31,24 @@ REFRESH_TABLES = [
 
 
 def default_store(spark: SparkSession, source_folder: str) -> TableStore:
-    """A store for results derived from ``source_folder``, inside the shared checkpoint folder."""
+    """A store for results derived from ``source_folder``.
+
+    It lies in the folder that the setting ``spark.tillroll.store`` names, where later
+    sessions find its tables again, or else in the session's shared checkpoint folder.
+    """
     digest = hashlib.sha1(source_folder.encode()).hexdigest()[:12]
-    return TableStore(spark, f"{checkpoint_dir(spark)}/tillroll-store/{digest}")
+    root = spark.conf.get("spark.tillroll.store", None) or checkpoint_dir(spark)
+    return TableStore(spark, f"{root}/tillroll-store/{digest}")
 
 
-def warehouse_build(raw: DataFrame, store: TableStore, keep: str = "none") -> DataFrame:
+def warehouse_build(raw: DataFrame, store: TableStore, keep: str = "none", source: str = "") -> DataFrame:
     """Raw lines through staging, cleaning, audit and the star schema; every layer stored, committed together.
 
     Each layer is written once and read back, so later layers read stored
-    Parquet instead of recomputing the cleaning.  Returns the stored fact table.
+    Parquet instead of recomputing the cleaning.  ``source`` is the version of the
+    raw lines.  Returns the stored fact table.
     """
-    run = new_run_id()
+    run = new_run_id(source)
     staged = store.stage("staging_data", cleaning.stage(raw), run)
     clean = store.stage("clean_data", cleaning.clean(staged, keep=keep), run)
     store.stage("clean_data_verification", quality.quality_report(clean), run)
@@ -59,6 +65,11 @@ def warehouse_build(raw: DataFrame, store: TableStore, keep: str = "none") -> Da
 
 
 def basket_rules(fact: DataFrame, top_n: int = 100, min_support: float = 0.01) -> DataFrame:
+    """The report of ``basket_rule_counts``: every rule with its interest measures, highest lift first."""
+    return basket.rule_report(basket_rule_counts(fact, top_n, min_support))
+
+
+def basket_rule_counts(fact: DataFrame, top_n: int = 100, min_support: float = 0.01) -> DataFrame:
     """Rules over the ``top_n`` products found on most invoices, every split, lift at least 1.
 
     ``fact`` should be a stored or checkpointed table: its basket items are read
@@ -67,7 +78,7 @@ def basket_rules(fact: DataFrame, top_n: int = 100, min_support: float = 0.01) -
     items = basket.basket_items(fact)
     n = items.select("InvoiceNo").distinct().count()
     sets = materialize(top_product_itemsets(items, n, top_n, min_support))
-    return basket.association_rules(sets, n)
+    return basket.rule_counts(sets, n)
 
 
 def top_product_itemsets(items: DataFrame, n_baskets: int, top_n: int = 100, min_support: float = 0.01) -> DataFrame:
@@ -80,16 +91,16 @@ def top_product_itemsets(items: DataFrame, n_baskets: int, top_n: int = 100, min
     return basket.frequent_itemsets(basket.baskets_of(items, top), min_support, n_baskets=n_baskets)
 
 
-def analytics_refresh(store: TableStore, lookup: DataFrame) -> DataFrame:
+def analytics_refresh(
+    store: TableStore, fact: DataFrame, customers: DataFrame, lookup: DataFrame, source: str = ""
+) -> DataFrame:
     """Segment customers, mine basket rules and validate the Champions over the stored star schema.
 
     All result tables are written into one run and committed together, so the
     segments and the invalid-countries table always come from the same run.
     Returns the stored segments.
     """
-    fact = store.read("fact_sales")
-    customers = store.read("dim_customer")
-    run = new_run_id()
+    run = new_run_id(source)
     scored = materialize(rfm.scored_customers(fact.drop("sales_key"), customers, lookup))
     with_region, without = rfm.split_by_region(scored)
     segments = store.stage("rfm_customer_segments", with_region, run)

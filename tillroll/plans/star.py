@@ -1,77 +1,81 @@
-"""Lazily built layers of one warehouse run, shared by every mart of the run.
-
-Cleaning reads the staging layer once per rule (each rule's aggregate depends
-on the rows the previous rule kept), and the clean layer is read by all three
-dimensions and by the fact, so both are cut from their lineage once (a
-reliable checkpoint in the shared checkpoint folder) instead of being
-recomputed per reader.  The dimensions come out of the
-surrogate-key rank already checkpointed.
+"""The warehouse layers of one set of raw invoice lines, each stored once and shared by every mart.
+
+A layer is built when it is first asked for, written to the table store and read back
+from there, under the version of the raw lines it comes from.  Later jobs over the same
+lines read the stored table; changed lines have another version and are built afresh.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, warehouse
+from tillroll.plans.jobs import default_store
 from tillroll.session import materialize
 from tillroll.sources import tables
+from tillroll.sources.store import TableStore, new_run_id
 
 
 class Star:
-    """Staging, clean layer and star schema over one raw invoice-line DataFrame."""
+    """Staging, clean layer and star schema over one raw invoice-line DataFrame.
+
+    Without a store the layers are checkpointed for this object alone.
+    """
 
-    def __init__(self, raw: DataFrame, keep: str = "none"):
+    def __init__(self, raw: DataFrame, keep: str = "none", store: TableStore | None = None, source: str = ""):
         self.raw = raw
         self.keep = keep
-        self.spark: SparkSession = raw.sparkSession
+        self.store = store
+        self.source = source
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, keep: str = "none") -> "Star":
-        return cls(tables.invoice_lines(spark, folder), keep=keep)
+    def from_folder(cls, spark: SparkSession, folder: str, keep: str = "none") -> Star:
+        source = tables.version(spark, folder, "invoice_lines")
+        return cls(tables.invoice_lines(spark, folder), keep, default_store(spark, folder), source)
+
+    def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Table ``name`` of these raw lines, built and stored if it is not there yet."""
+        if self.store is None:
+            return materialize(build())
+        if self.store.latest_run(name, self.source) is None:
+            self.store.write({name: build()}, new_run_id(self.source))
+        return self.store.read(name, self.source)
+
+    def _after_cleaning(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return self.stored(name if self.keep == "none" else f"{name}_keep_{self.keep}", build)
 
     @cached_property
     def staged(self) -> DataFrame:
-        return materialize(cleaning.stage(self.raw))
+        return self.stored("staging_data", lambda: cleaning.stage(self.raw))
 
     @cached_property
     def clean(self) -> DataFrame:
-        return materialize(cleaning.clean(self.staged, keep=self.keep))
+        return self._after_cleaning("clean_data", lambda: cleaning.clean(self.staged, keep=self.keep))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return warehouse.dim_customer(self.clean)
+        return self._after_cleaning("dim_customer", lambda: warehouse.dim_customer(self.clean))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return warehouse.dim_product(self.clean)
+        return self._after_cleaning("dim_product", lambda: warehouse.dim_product(self.clean))
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return warehouse.dim_date(self.clean)
-
-    @cached_property
-    def fact_lines(self) -> DataFrame:
-        """Fact rows without ``sales_key``, for marts that never read it."""
-        return warehouse.fact_lines(self.clean, self.dim_customer, self.dim_product)
+        return self._after_cleaning("dim_date", lambda: warehouse.dim_date(self.clean))
 
     @cached_property
     def fact(self) -> DataFrame:
-        return warehouse.number_sales(self.fact_lines)
-
-
-class StoredStar:
-    """The same interface over a star schema already written by the warehouse job."""
+        # Sorting by date inside each file keeps Parquet min/max statistics useful for date filters.
+        return self._after_cleaning(
+            "fact_sales",
+            lambda: warehouse.fact_sales(self.clean, self.dim_customer, self.dim_product).sortWithinPartitions("date_key"),
+        )
 
-    def __init__(self, spark: SparkSession, layers: dict[str, DataFrame]):
-        self.spark = spark
-        self.layers = layers
-
-    def __getattr__(self, name: str) -> DataFrame:
-        layers = self.__dict__.get("layers", {})
-        if name == "fact_lines":
-            return layers["fact"].drop("sales_key")
-        if name in layers:
-            return layers[name]
-        raise AttributeError(name)
+    @property
+    def fact_lines(self) -> DataFrame:
+        """Fact rows without ``sales_key``, for marts that never read it."""
+        return self.fact.drop("sales_key")

@@ -15,9 +15,10 @@ NULL_MARK = "\\N"
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Quoted Latin-1 CSV with one header row, every field as text.
 
-    A doubled quote inside a quoted field is one quote; an empty field is the
-    empty string (a guest order's blank CustomerID must stay ''), and the
-    field ``\\N`` is NULL.  Line endings may be CRLF.
+    A doubled quote inside a quoted field is one quote, and line breaks inside it stay.
+    An empty field is the empty string (a guest order's blank CustomerID must stay ''),
+    and the field ``\\N`` is NULL.  Records end as the header line does, with LF or CRLF.
+    Records may span lines, so each file is read by one task: export large tables as many files.
     """
     df = (
         spark.read.schema(RAW_SCHEMA)
@@ -25,14 +26,13 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("encoding", "ISO-8859-1")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )
     # The CSV reader turns an empty field into NULL and leaves the marker as text:
     # restore '' first, then map the marker to NULL.
-    last = RAW_LINE_COLUMNS[-1]
-    df = df.withColumn(last, F.regexp_replace(F.col(last), r"\r\z", "")).fillna("")
+    df = df.fillna("")
     return df.select(
         *[F.when(F.col(c) == F.lit(NULL_MARK), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c) for c in RAW_LINE_COLUMNS]
     )

@@ -16,9 +16,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def new_run_id() -> str:
-    """Sortable run id: milliseconds since the epoch, then a random suffix."""
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+def new_run_id(source: str = "") -> str:
+    """Sortable run id: milliseconds since the epoch, the version of the input, a random suffix."""
+    return f"{int(time.time() * 1000):015d}-{source}-{uuid.uuid4().hex[:12]}"
 
 
 class TableStore:
@@ -77,8 +77,11 @@ class TableStore:
         runs = self._list(f"{self.root}/_commits")
         return [r for r in runs if self._exists(f"{self.commit_path(r)}/_SUCCESS")]
 
-    def latest_run(self, name: str) -> str | None:
+    def latest_run(self, name: str, source: str | None = None) -> str | None:
+        """Newest committed run holding ``name``; with ``source``, of those made from that version of the input."""
         for run in reversed(self.committed_runs()):
+            if source is not None and run.split("-")[1] != source:
+                continue
             if self._exists(f"{self.table_path(name, run)}/_SUCCESS"):
                 return run
         return None
@@ -86,8 +89,8 @@ class TableStore:
     def has(self, name: str) -> bool:
         return self.latest_run(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        run = self.latest_run(name)
+    def read(self, name: str, source: str | None = None) -> DataFrame:
+        run = self.latest_run(name, source)
         if run is None:
             raise KeyError(f"no committed table {name!r} under {self.root}")
         return self.spark.read.parquet(self.table_path(name, run))

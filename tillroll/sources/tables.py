@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_LINE_COLUMNS = [
     "InvoiceNo",
@@ -28,6 +30,17 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
     return df.select(*columns) if columns else df
 
 
+def version(spark: SparkSession, folder: str, *names: str) -> str:
+    """Digest of the tables' file names, sizes and modification times; it changes when their content does.
+
+    Only the files' metadata is read, by Spark.
+    """
+    files = spark.read.format("binaryFile").load([table_path(folder, n) for n in names])
+    mark = F.xxhash64("path", "length", "modificationTime")
+    seen = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(mark), F.sum(mark.cast("decimal(38,0)"))).first()
+    return hashlib.sha1(repr(tuple(seen)).encode()).hexdigest()[:12]
+
+
 def invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed invoice lines: eight text columns."""
     return read_table(spark, folder, "invoice_lines", RAW_LINE_COLUMNS)
@@ -43,6 +56,16 @@ def country_regions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "country_regions", ["country_key", "Region"])
 
 
+def target_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Target workbooks as uploaded: file name and bytes."""
+    return read_table(spark, folder, "target_workbooks", ["file_name", "content"])
+
+
+def region_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly targets per sales region as read from workbook sheets."""
+    return read_table(spark, folder, "region_targets")
+
+
 def revenue_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly targets as read from workbook sheets."""
     return read_table(spark, folder, "revenue_targets")

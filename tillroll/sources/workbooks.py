@@ -12,6 +12,7 @@ import io
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -28,6 +29,8 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 SHEET_SCHEMA = "workbook string, sheet_row int, Year int, MonthNo int, Month string, TargetRevenue double"
+#: What a broken or foreign file raises while it is opened and read.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, OSError, LookupError, ValueError, AttributeError, NotImplementedError)
 TARGET_COLUMNS = ["Year", "MonthNo", "Month", "TargetRevenue"]
 
 
@@ -101,39 +104,42 @@ def _to_float(v):
     return float(v)
 
 
+def _target_rows(content: bytes) -> list[tuple]:
+    """(sheet row, Year, MonthNo, Month, TargetRevenue) of each row below the header; blank rows in between too."""
+    rows = dict(sheet_rows(content))
+    place = {str(name).strip(): i for i, name in enumerate(rows.pop(1, [])) if name is not None}
+    last = max((n for n, cells in rows.items() if any(c is not None for c in cells)), default=1)
+    found = []
+    for number in range(2, last + 1):
+        cells = rows.get(number, [])
+        year, month_no, month, target = (
+            cells[place[name]] if name in place and place[name] < len(cells) else None for name in TARGET_COLUMNS
+        )
+        found.append((number, _to_int(year), _to_int(month_no), None if month is None else str(month), _to_float(target)))
+    return found
+
+
 def _parse_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for path, content in zip(batch["path"], batch["content"]):
-            name = path.rsplit("/", 1)[-1]
-            sheet = sheet_rows(bytes(content))
-            if not sheet:
-                continue
-            header = [str(h).strip() if h is not None else "" for h in sheet[0][1]]
-            pos = {h: i for i, h in enumerate(header)}
-            for number, values in sheet[1:]:
-                def cell(col):
-                    i = pos.get(col)
-                    return values[i] if i is not None and i < len(values) else None
-
-                month = cell("Month")
-                rows.append(
-                    {
-                        "workbook": name,
-                        "sheet_row": number,
-                        "Year": _to_int(cell("Year")),
-                        "MonthNo": _to_int(cell("MonthNo")),
-                        "Month": None if month is None else str(month),
-                        "TargetRevenue": _to_float(cell("TargetRevenue")),
-                    }
-                )
-        frame = pd.DataFrame(rows, columns=["workbook", "sheet_row", "Year", "MonthNo", "Month", "TargetRevenue"])
-        yield frame.astype({"sheet_row": "Int32", "Year": "Int32", "MonthNo": "Int32"})
+        for name, content in zip(batch["file_name"], batch["content"]):
+            try:
+                rows += [(name, *row, None) for row in _target_rows(bytes(content))]
+            except UNREADABLE as problem:
+                rows.append((name, None, None, None, None, None, repr(problem)))
+        frame = pd.DataFrame(rows, columns=["workbook", "sheet_row", *TARGET_COLUMNS, "problem"])
+        yield frame.astype({"sheet_row": "Int32", "Year": "Int32", "MonthNo": "Int32", "TargetRevenue": "Float64"})
+
+
+def parsed_workbooks(files: DataFrame) -> DataFrame:
+    """Typed sheet rows of every workbook in ``files`` (file_name, content).
+
+    A workbook that can't be read gives one row that has only its name and the ``problem``.
+    """
+    return files.select("file_name", "content").mapInPandas(_parse_workbooks, SHEET_SCHEMA + ", problem string")
 
 
 def read_target_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per sheet row of every .xlsx workbook in ``folder``: workbook name, row number and typed cells."""
+    """Typed sheet rows of all readable .xlsx files in ``folder``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-    return files.select("path", "content").mapInPandas(_parse_workbooks, SHEET_SCHEMA).withColumn(
-        "sheet_row", F.col("sheet_row").cast("int")
-    )
+    return parsed_workbooks(files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")).filter("problem is null").drop("problem")
