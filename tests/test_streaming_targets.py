@@ -91,11 +91,11 @@ def test_workbook_reader(spark, scratch_dir):
     os.makedirs(folder, exist_ok=True)
     _write_xlsx(
         os.path.join(folder, "plan.xlsx"),
-        [["Year", "MonthNo", "Month", "TargetRevenue"], [2011, 1, "January", 1000.5], [2011, 2, " feb ", None], [None, None, None, None]],
+        [["Year", "MonthNo", "Month", "TargetRevenue"], [2011, 1, "January", 1000.5], [None, None, None, None], [2011, 2, " feb ", None], [None, None, None, None]],
     )
     got = sorted(tuple(r) for r in workbooks.read_target_workbooks(spark, folder).collect())
     assert got == [
         ("plan.xlsx", 2, 2011, 1, "January", 1000.5),
-        ("plan.xlsx", 3, 2011, 2, " feb ", None),
-        ("plan.xlsx", 4, None, None, None, None),
+        ("plan.xlsx", 3, None, None, None, None),
+        ("plan.xlsx", 4, 2011, 2, " feb ", None),
     ]
