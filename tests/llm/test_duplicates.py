@@ -79,16 +79,28 @@ def test_repeated_lines_match_a_scan_of_all_blocks(spark, least):
             continue
         own = text.split("\n")
         gone = [False] * len(own)
-        for k in range(len(own) - least + 1):
-            block = tuple(own[k : k + least])
+        blocks = [(k, tuple(own[k : k + least])) for k in range(len(own) - least + 1)]
+        blocks += [(k, (line,)) for k, line in enumerate(own) if len(line.encode()) >= 100]
+        for k, block in sorted(set(blocks)):
             if any(block) and block in seen:
-                gone[k : k + least] = [True] * least
+                gone[k : k + len(block)] = [True] * len(block)
             seen.add(block)
+        if len(own) == 1 and text:
+            gone[0] |= ("document", text) in seen
+            seen.add(("document", text))
         expected[doc] = (len(own), sum(gone), "\n".join(x for x, g in zip(own, gone) if not g))
     found = lines.without_repeated_lines(frame(spark), least_lines=least).collect()
     assert {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in found} == expected
 
 
+def test_single_lines_are_copies_if_long_or_whole_documents(spark):
+    long = "word " * 20
+    rows = [(1, f"a\n{long}\nb"), (2, f"c\n{long}\nd"), (3, long), (4, "Thanks!"), (5, "Thanks!"), (6, "a\nThanks!\nc"), (7, ""), (8, "")]
+    found = {r.doc_id: (r.n_removed, r.text) for r in lines.without_repeated_lines(frame(spark, rows)).collect()}
+    expected = {doc: (0, text) for doc, text in rows} | {2: (1, "c\nd"), 3: (1, ""), 5: (1, "")}
+    assert found == expected
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert similarity.similar_groups(none).count() == 0

@@ -4,8 +4,9 @@ Every line gets an id.  Doubling turns the ids of blocks of n lines into those o
 lines, so suffixes of documents that begin with the same block have the same id: they
 form one interval of the suffix array, whose common prefix is at least the block.  Of
 each interval the earliest suffix stays and the blocks of the others are deleted;
-overlapping blocks join to maximal runs.  Ids are hashes, so a document's blocks are
-named where the document lies and only repeated ids have to meet.
+overlapping blocks join to maximal runs.  A long line, and a document of one line, is a
+block of its own.  Ids are hashes, so a document's blocks are named where the document
+lies and only repeated ids have to meet.
 """
 
 from __future__ import annotations
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from tillroll.llm.frames import merged_runs
 from tillroll.session import materialize
 
-#: Lines of the shortest run that is deleted.
+#: Lines of the shortest run that is deleted whatever its length.
 LEAST_LINES = 2
+#: Bytes from which a single line is a run: prose of this length is not repeated by chance
+#: in a corpus of any size, while headings, list items and short answers are.
+LONG_LINE = 100
 
 
 def _paired(ids: Column, step: int) -> Column:
@@ -37,26 +41,51 @@ def block_ids(docs: DataFrame, text: str, lines: int) -> DataFrame:
     return out
 
 
+def run_starts(docs: DataFrame, text: str, least_lines: int, long_line: int) -> DataFrame:
+    """(doc_id, line, lines, id) of every block that is deleted if it repeats.
+
+    Blocks of long lines only are left out, as each of their lines is a block itself.
+    """
+    alone = F.transform(F.split(text, "\n"), lambda line: F.when(F.octet_length(line) >= long_line, F.xxhash64(line)))
+    short = lambda i: F.exists(F.slice("alone", i + 1, least_lines), lambda x: x.isNull())
+    whole = F.when((F.size("alone") == 1) & (F.col(text) != ""), F.array(F.xxhash64(text, F.lit("document"))))
+    blocks = block_ids(docs, text, least_lines).withColumn("alone", alone)
+    blocks = blocks.withColumn("ids", F.transform("ids", lambda x, i: F.when(short(i), x)))
+    blocks = blocks.withColumn("alone", F.when(F.get("alone", F.lit(0)).isNull(), F.coalesce(whole, "alone")).otherwise(F.col("alone")))
+    lines = blocks.select("doc_id", F.posexplode(F.arrays_zip("alone", "ids")).alias("line", "block"))
+    sizes = F.array(
+        F.struct(F.lit(1).alias("lines"), F.col("block.alone").alias("id")),
+        F.struct(F.lit(least_lines).alias("lines"), F.col("block.ids").alias("id")),
+    )
+    return lines.select("doc_id", "line", F.inline(sizes)).filter("id is not null")
+
+
 def without_repeated_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_lines: int = LEAST_LINES
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    least_lines: int = LEAST_LINES,
+    long_line: int = LONG_LINE,
 ) -> DataFrame:
     """(doc_id, n_lines, n_removed, runs, text): documents without later copies of line runs.
 
-    A run of ``least_lines`` lines or more is a later copy if it also starts earlier: in
-    a document of smaller id, or earlier in the same one.  Blocks of blank lines only
-    are never copies.  ``runs`` holds the deleted line numbers from 0, the end excluded.
-    A null text has no lines and stays null.  Document ids are integers and unique.
+    A run of ``least_lines`` lines or more, or of one line of ``long_line`` bytes or more,
+    is a later copy if it also starts earlier: in a document of smaller id, or earlier in
+    the same one.  A document of one shorter line is a later copy of an earlier document
+    of the same line.  Blocks of blank lines only are never copies.  ``runs`` holds the
+    deleted line numbers from 0, the end excluded.  A null text has no lines and stays
+    null.  Document ids are integers and unique.
     """
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     blank = block_ids(docs.sparkSession.createDataFrame([("\n" * (least_lines - 1),)], "text string"), "text", least_lines)
     starts = materialize(
-        block_ids(rows.filter("text is not null"), "text", least_lines)
-        .select("doc_id", F.posexplode("ids").alias("line", "id"))
-        .join(F.broadcast(blank.select(F.explode("ids").alias("id"))), "id", "left_anti")
+        run_starts(rows.filter("text is not null"), "text", least_lines, long_line).join(
+            F.broadcast(blank.select(F.explode("ids").alias("id"))), "id", "left_anti"
+        )
     )
     first = starts.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"))
     later = starts.join(first.filter("copies > 1"), "id").filter(F.struct("doc_id", "line") > F.col("first"))
-    block = F.struct(F.col("line").cast("bigint").alias("start"), (F.col("line") + least_lines).cast("bigint").alias("end"))
+    block = F.struct(F.col("line").cast("bigint").alias("start"), (F.col("line") + F.col("lines")).cast("bigint").alias("end"))
     runs = later.groupBy("doc_id").agg(F.collect_list(block).alias("blocks")).select("doc_id", merged_runs(F.col("blocks")).alias("runs"))
 
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
