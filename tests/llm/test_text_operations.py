@@ -68,6 +68,19 @@ def test_toxicity_finds_held_out_documents_and_spans(spark):
         assert [row.text[s.start : s.end].lower() in ("zorkel", "vexnab", "quibzod") for s in row.t.spans] == [True] * toxic
 
 
+def test_toxic_words_of_few_documents_are_learnt(spark):
+    # Made-up words stand for insults; each marks three labelled documents.
+    r = random.Random(8)
+    plain = ["".join(r.choices("aeioulmnrst", k=5)) for _ in range(200)]
+    insults = ["".join(r.choices("bdgkpvwxz", k=7)) for _ in range(20)]
+    rows = [(20 * n + k, " ".join([*r.choices(plain, k=20), insults[k], *r.choices(plain, k=20)])) for n in range(4) for k in range(20)]
+    rows += [(k, " ".join(r.choices(plain, k=41))) for k in range(80, 400)]
+    docs = frame(spark, rows)
+    labels = spark.createDataFrame([(k, int(k < 60)) for k in range(300) if not 60 <= k < 80], "doc_id bigint, toxic int")
+    found = toxicity.with_toxicity(docs, toxicity.fit_toxicity(docs, labels), "t").filter("doc_id >= 300 or doc_id between 60 and 79")
+    assert {x.doc_id for x in found.collect() if x.t.score >= 0.3} == set(range(60, 80))
+
+
 def test_marginals_match_all_label_sequences():
     field = toxicity.TokenField()
     field.change = np.array([[0.3, -0.7], [-0.2, 0.9]])

@@ -2,7 +2,7 @@
 
 Documents carry labels, tokens do not, so token labels come first: a token of a toxic
 document is labelled toxic if its word, or the beginning it shares with other words,
-occurs in many toxic documents and in next to no clean ones.  The random field is then
+occurs in several toxic documents and in next to no clean ones.  The random field is then
 fitted to the labelled tokens.  Forward-backward marginals mark the offending spans, and
 the probability that a document holds any toxic token is calibrated to its score.
 """
@@ -28,6 +28,9 @@ BITS = 18
 BEGINNINGS = (4, 5, 6)
 #: Labelled documents that the fit reads at most; a seeded hash of the document picks them.
 SAMPLE_DOCUMENTS = 2_500
+#: Shares of the toxic documents that a word may have to mark to be learnt; cross-validation picks one.
+SUPPORT_SHARES = (0.04, 0.028, 0.02, 0.014, 0.01, 0.007, 0.005)
+FOLDS = 5
 REJECT_FROM = 0.3
 STEPS = 16
 
@@ -110,31 +113,60 @@ class TokenField:
         return np.array(out)
 
 
-def toxic_features(tokens: list[np.ndarray], toxic: np.ndarray, least: int = 5) -> np.ndarray:
-    """Features that mark toxic documents, most telling first.
+def telling_features(feature: np.ndarray, owner: np.ndarray, toxic: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Features that mark toxic documents, most telling first, and the support of each.
 
-    A feature must stand in ``least`` toxic documents and, but for one in fifty, in no
+    ``feature`` and ``owner`` pair every feature with the documents that hold it.  A
+    feature must stand in ``least`` toxic documents and, but for one in fifty, in no
     clean one.  Documents that chosen features explain count a quarter for the next
     choice, so words that merely share a much copied toxic document are left out.
+    Support never rises, so the choice for a higher ``least`` is a beginning of this one.
     """
-    seen = [np.unique(t) for t in tokens]
-    feature = np.concatenate(seen)
-    owner = np.repeat(np.arange(len(toxic), dtype=np.int32), [len(s) for s in seen])
     bad = np.bincount(feature, toxic[owner], 1 << BITS)
     every = np.bincount(feature, minlength=1 << BITS)
     telling = (bad >= least) & (every - bad <= 0.02 * bad)
     keep = telling[feature] & (toxic[owner] == 1)
     feature, owner = feature[keep], owner[keep]
-    weight, chosen = np.ones(len(toxic)), []
+    weight, chosen, supports = np.ones(len(toxic)), [], []
     while len(feature):
         support = np.bincount(feature, weight[owner])
         best = int(support.argmax())
         if support[best] < least:
             break
         chosen.append(best)
+        supports.append(support[best])
         weight[owner[feature == best]] /= 4
         feature, owner = feature[feature != best], owner[feature != best]
-    return np.array(chosen, np.int64)
+    return np.array(chosen, np.int64), np.array(supports)
+
+
+def toxic_features(tokens: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Telling features with the support that recognises left-out documents best (by F1).
+
+    Support is a share of the toxic documents, but two documents at least.  Documents of
+    one label that follow each other are left out together, so that sorted near copies
+    do not vouch for each other.
+    """
+    seen = [np.unique(t) for t in tokens]
+    feature = np.concatenate(seen)
+    owner = np.repeat(np.arange(len(toxic), dtype=np.int32), [len(s) for s in seen])
+    fold = np.zeros(len(toxic), np.int64)
+    for label in (0, 1):
+        own = np.flatnonzero(toxic == label)
+        fold[own] = np.arange(len(own)) * FOLDS // max(len(own), 1)
+    hits = np.zeros((len(SUPPORT_SHARES), 2))
+    for k in range(FOLDS):
+        out = fold[owner] == k
+        number = toxic[fold != k].sum()
+        least = np.maximum(np.array(SUPPORT_SHARES) * number, 2)
+        chosen, support = telling_features(feature[~out], owner[~out], toxic, least.min())
+        for n, limit in enumerate(least):
+            marks = np.zeros(1 << BITS, bool)
+            marks[chosen[support >= limit]] = True
+            found = np.unique(owner[out][marks[feature[out]]])
+            hits[n] += len(found), toxic[found].sum()
+    share = SUPPORT_SHARES[int((hits[:, 1] / (hits[:, 0] + toxic.sum())).argmax())]
+    return telling_features(feature, owner, toxic, max(share * toxic.sum(), 2))[0]
 
 
 def fit_field(features: np.ndarray, labels: np.ndarray, rounds: int = 120, rate: float = 0.2) -> TokenField:
