@@ -81,6 +81,29 @@ def test_toxic_words_of_few_documents_are_learnt(spark):
     assert {x.doc_id for x in found.collect() if x.t.score >= 0.3} == set(range(60, 80))
 
 
+def test_toxicity_learns_from_short_documents(spark):
+    # A made-up word stands for an insult.
+    r = random.Random(9)
+    plain = ["".join(r.choices("aeioulmnrst", k=5)) for _ in range(100)]
+    rows = [(k, " ".join([*r.choices(plain, k=r.randint(1, 9)), *["zorkel"] * (k % 4 == 0)])) for k in range(300)]
+    docs = frame(spark, rows)
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(200)], "doc_id bigint, toxic int")
+    found = toxicity.with_toxicity(docs, toxicity.fit_toxicity(docs, labels), "t").filter("doc_id >= 200").collect()
+    assert {x.doc_id: [x.text[s.start : s.end] for s in x.t.spans] for x in found} == {
+        k: ["zorkel"] * (k % 4 == 0) for k in range(200, 300)
+    }
+
+
+def test_padding_has_no_part_in_the_fit():
+    r = np.random.default_rng(2)
+    features, labels = r.integers(0, 9, (40, 6, 4)), r.integers(0, 2, (40, 6))
+    plain = toxicity.fit_field(features, labels, np.ones((40, 6), bool))
+    padded = toxicity.fit_field(
+        np.concatenate([features, features[:, :3]], axis=1), np.pad(labels, ((0, 0), (0, 3))), np.arange(9) < np.full((40, 1), 6)
+    )
+    assert np.allclose(plain.weights, padded.weights) and np.allclose(plain.change, padded.change)
+
+
 def test_marginals_match_all_label_sequences():
     field = toxicity.TokenField()
     field.change = np.array([[0.3, -0.7], [-0.2, 0.9]])

@@ -169,8 +169,14 @@ def toxic_features(tokens: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     return telling_features(feature, owner, toxic, max(share * toxic.sum(), 2))[0]
 
 
-def fit_field(features: np.ndarray, labels: np.ndarray, rounds: int = 120, rate: float = 0.2) -> TokenField:
-    """Maximum likelihood by Adam over token sequences of equal length (rows of ``labels``)."""
+def fit_field(
+    features: np.ndarray, labels: np.ndarray, inside: np.ndarray, rounds: int = 120, rate: float = 0.2
+) -> TokenField:
+    """Maximum likelihood by Adam over token sequences (rows of ``labels``).
+
+    Sequences are padded at their end to equal length; ``inside`` is false for the
+    padding, which has no part in the likelihood.
+    """
     field = TokenField()
     rows, length = labels.shape
     if not rows:
@@ -180,7 +186,7 @@ def fit_field(features: np.ndarray, labels: np.ndarray, rounds: int = 120, rate:
     compact = compact.reshape(flat.shape)
     theta = np.append(np.zeros(len(used)), [field.bias, 0, 0, 0, 0])
     first, second = np.zeros(len(theta)), np.zeros(len(theta))
-    wanted_pairs = np.bincount((2 * labels[:, :-1] + labels[:, 1:]).ravel(), minlength=4).reshape(2, 2)
+    wanted_pairs = np.bincount((2 * labels[:, :-1] + labels[:, 1:])[inside[:, 1:]], minlength=4).reshape(2, 2)
     for step in range(1, rounds + 1):
         emission = np.clip(theta[compact].sum(axis=1) + theta[-5], -20, 20).reshape(rows, length)
         pair = np.exp(theta[-4:].reshape(2, 2))
@@ -197,10 +203,10 @@ def fit_field(features: np.ndarray, labels: np.ndarray, rounds: int = 120, rate:
             posterior[:, t] = both[1] / both.sum(axis=0)
             if t:
                 joint = ahead[t - 1][:, None] * pair[:, :, None] * (node[:, :, t] * back)[None]
-                pairs += (joint / joint.sum(axis=(0, 1))).sum(axis=2)
+                pairs += (joint / joint.sum(axis=(0, 1))) @ inside[:, t]
                 back = pair @ (node[:, :, t] * back)
-                back /= back.sum(axis=0)
-        error = (posterior - labels).ravel()
+                back = np.where(inside[:, t], back / back.sum(axis=0), 1)
+        error = ((posterior - labels) * inside).ravel()
         slope = np.bincount(compact.ravel(), np.repeat(error, compact.shape[1]), len(used))
         slope = np.concatenate([slope, [error.sum()], (pairs - wanted_pairs).ravel()]) / rows + 1e-4 * theta
         first = 0.9 * first + 0.1 * slope
@@ -212,13 +218,17 @@ def fit_field(features: np.ndarray, labels: np.ndarray, rounds: int = 120, rate:
 
 
 def _sequences(features, toxic_token, bounds, length=32, clean_every=8):
-    """Training sequences: all stretches with a toxic token and every eighth of the others."""
-    starts = np.concatenate([np.arange(a, b - length + 1, length) for a, b in zip(bounds, bounds[1:])] + [np.zeros(0, int)])
-    starts = starts.astype(np.int64)
+    """Training sequences: all stretches with a toxic token and every eighth of the others.
+
+    The last stretch of a document is padded; the third result tells tokens from padding.
+    """
+    starts = np.concatenate([np.arange(a, b, length) for a, b in zip(bounds, bounds[1:])]).astype(np.int64)
     at = starts[:, None] + np.arange(length)
-    labels = toxic_token[at].astype(np.int64) if len(starts) else np.zeros((0, length), np.int64)
+    inside = at < bounds[np.searchsorted(bounds, starts, "right")][:, None]
+    at = np.where(inside, at, starts[:, None])
+    labels = toxic_token[at] & inside
     keep = labels.any(axis=1) | (np.arange(len(starts)) % clean_every == 0)
-    return features[at[keep]], labels[keep]
+    return features[at[keep]], labels[keep].astype(np.int64), inside[keep]
 
 
 def fit_toxicity(
