@@ -162,6 +162,7 @@ def test_written_tokens_equal_the_tokenizers_own(spark, tmp_path):
 
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = documents() + [(5000, "it's a,b. don't x\n\nA.\nB \n c"), (5001, " a  b  x  y"), (5002, "ab×cd é.,é1a2,3 　b")]
+    rows += [(5003, "a <|endoftext|> b"), (5004, "x.<|endoftext|><|endoftext|>\ny, z"), (5005, "<|endoftext|>"), (5006, "a <|endof text|> b")]
     expected, start = [], 0
     for doc, text in sorted(rows, key=lambda r: r[0]):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 0]

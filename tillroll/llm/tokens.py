@@ -113,7 +113,8 @@ class PieceEncoder:
     A byte-level tokenizer of this family always cuts a text before a single space
     between two visible characters, between a letter and punctuation, and between a
     lone line feed and a letter.  A text's ids are therefore those of its pieces in a row,
-    and pieces repeat much more often than texts do.
+    and pieces repeat much more often than texts do.  A text that holds an added token,
+    such as <|endoftext|>, is one piece, as these tokens are found before any cut.
     """
 
     def __init__(self, tokenizer: str):
@@ -122,7 +123,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(added) or b"(?!)")
         self.model = self.tokenizer.model
         # One word of Latin letters is one unit of the merge model, in its alphabet of 256 characters:
         # printable Latin-1 characters stand for themselves, the other bytes for U+0100 onwards in order.
@@ -138,7 +140,7 @@ class PieceEncoder:
 
     def piece(self, data: bytes) -> list[int]:
         text = data.decode()
-        if self.word(text):
+        if self.word(text) and not self.added.search(data):
             return [t.id for t in self.model.tokenize(data.decode("latin-1").translate(self.alphabet))]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -195,6 +197,9 @@ class PieceEncoder:
             split[1:-1] = (data[1:-1] == 0x20) & visible[:-2] & visible[2:]
             split[1:] |= letter[:-1] & mark[1:]
             split[2:] |= visible[:-2] & (data[1:-1] == 0x0A) & letter[2:]
+        found = np.array([m.start() for m in self.added.finditer(data.tobytes())], np.int64)
+        for whole in np.unique(np.searchsorted(texts.starts, found, "right") - 1):
+            split[texts.starts[whole] : texts.ends[whole]] = False
         split[texts.starts[texts.ends > texts.starts]] = True
         return np.flatnonzero(split)
 
