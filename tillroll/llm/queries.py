@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, html, lines, mixing, passages, quality, similarity, tokens, toxicity, warc
+from tillroll.llm import decontamination, html, lines, mixing, passages, periods, quality, similarity, tokens, toxicity, warc
 from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import read_table
 
@@ -119,3 +119,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the line runs that stand in an earlier one."""
     return lines.without_repeated_lines(read_table(spark, folder, "documents", ["doc_id", "text"]))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words of every document, its strongest run, and digests of the runs and of the text without them."""
+    found = periods.with_periodic_runs(docs.select("doc_id", "text"), "found").select(
+        "doc_id", "found.runs", "found.collapsed", periods.strongest_run(F.col("found.runs")).alias("best")
+    )
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
