@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, html, lines, mixing, passages, periods, quality, similarity, tokens, toxicity, warc
+from tillroll.llm import byte_pairs, decontamination, html, lines, mixing, passages, periods, quality, similarity, tokens, toxicity, warc
 from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import read_table
 
@@ -137,3 +137,15 @@ def periodic_run_report(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with merge rules and decode it again; token counts and digests of ids and text."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    encoded = byte_pairs.with_token_ids(docs).select("doc_id", "ids")
+    return byte_pairs.with_decoded_text(encoded).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
