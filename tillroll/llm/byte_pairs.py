@@ -26,6 +26,9 @@ from tillroll.llm.text import Texts, chunks
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Ids decoded at a time; a longer text is decoded alone.
+IDS_AT_ONCE = 250_000
+
 
 def tokenizer_text(path: str | None) -> str:
     """Content of a tokenizer file (default: byte_bpe_50k.json in the folder that TOKENIZER_DIR names)."""
@@ -82,6 +85,8 @@ class PairMerger:
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
             raise ValueError("added tokens that take in their surroundings are not supported")
         self.cut = Tokenizer.from_str(tokenizer).pre_tokenizer.pre_tokenize_str
+        #: One word of ASCII letters is never cut; its space has a character of its own.
+        self.word, self.space = re.compile(b" ?[A-Za-z]+").fullmatch, next(c for c, b in _alphabet().items() if b == 0x20)
         self.added = {t["content"].encode(): t["id"] for t in added} if added_tokens else {}
         self.find_added = re.compile(b"|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or b"(?!)")
 
@@ -156,7 +161,10 @@ class PairMerger:
         units, sizes = [], []
         special = {k: self.added[p] for k, p in enumerate(pieces) if p in self.added}
         for k, piece in enumerate(pieces):
-            cut = [] if k in special else [unit for unit, _ in self.cut(piece.decode())]
+            if k not in special and self.word(piece):
+                cut = [piece.decode().replace(" ", self.space)]
+            else:
+                cut = [] if k in special else [unit for unit, _ in self.cut(piece.decode())]
             units += cut
             sizes.append(sum(map(len, cut)))
         symbols = self.symbol[np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)]
@@ -249,25 +257,32 @@ def with_decoded_text(docs: DataFrame, result: str = "text", ids: str = "ids", t
     carried = docs.sparkSession.sparkContext.broadcast(tokenizer_text(tokenizer))
     column = docs.columns.index(ids)
 
+    def decoded(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
+        flat = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+        counts = np.array(lists.value_lengths().fill_null(0), np.int64)
+        sums = np.append(0, np.cumsum(vocabulary.lengths(flat)))
+        bounds = sums[np.append(0, np.cumsum(counts))]
+        data = vocabulary.joined(flat)
+        first = np.append(data, np.uint8(0))[bounds]
+        try:
+            data.tobytes().decode()
+            valid = not ((first & 0xC0) == 0x80).any()
+        except UnicodeDecodeError:
+            valid = False
+        if valid:
+            return pa.LargeStringArray.from_buffers(len(lists), pa.py_buffer(bounds), pa.py_buffer(data)).cast(pa.string())
+        return pa.array([data[a:b].tobytes().decode(errors="replace") for a, b in zip(bounds, bounds[1:])], pa.string())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(carried.value)
         for batch in batches:
-            lists = batch.column(column)
-            flat = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-            counts = np.array(lists.value_lengths().fill_null(0), np.int64)
-            sums = np.append(0, np.cumsum(vocabulary.lengths(flat)))
-            bounds = sums[np.append(0, np.cumsum(counts))]
-            data = vocabulary.joined(flat)
-            inside = np.append(data, np.uint8(0))[bounds]
-            try:
-                data.tobytes().decode()
-                valid = not ((inside & 0xC0) == 0x80).any()
-            except UnicodeDecodeError:
-                valid = False
-            if valid:
-                text = pa.LargeStringArray.from_buffers(len(batch), pa.py_buffer(bounds), pa.py_buffer(data)).cast(pa.string())
-            else:
-                text = pa.array([data[a:b].tobytes().decode(errors="replace") for a, b in zip(bounds, bounds[1:])], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, text], [*batch.schema.names, result])
+            ends = np.cumsum(np.array(batch.column(column).value_lengths().fill_null(0), np.int64))
+            row = 0
+            while row < len(batch):
+                before = ends[row - 1] if row else 0
+                size = max(1, int(np.searchsorted(ends, before + IDS_AT_ONCE, "right")) - row)
+                part = batch.slice(row, size)
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded(vocabulary, part.column(column))], [*part.schema.names, result])
+                row += size
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(result, T.StringType())]))

@@ -14,6 +14,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Pieces that one task remembers; beyond them it starts anew with its next batch.
 REMEMBERED = 300_000
+#: New pieces encoded together.
+AT_ONCE = 100_000
 
 
 def gathered(values: np.ndarray, begin: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -27,7 +29,7 @@ class PieceIds:
     """Numbers the pieces of texts and holds the ids of every number.
 
     ``encode`` maps a list of pieces to all their ids in a row and the count of each.  It
-    is called by ``learn``, for all pieces that are new since the last call.
+    is called by ``learn``, for the pieces that are new since the last call.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
@@ -58,12 +60,12 @@ class PieceIds:
         return found[which]
 
     def learn(self) -> None:
-        if self.new:
-            ids, count = self.encode(self.new)
-            self.new = []
+        for at in range(0, len(self.new), AT_ONCE):
+            ids, count = self.encode(self.new[at : at + AT_ONCE])
             self.begin = np.append(self.begin, len(self.ids) + np.cumsum(count) - count)
             self.count = np.append(self.count, count)
             self.ids = np.append(self.ids, ids.astype(np.int32))
+        self.new = []
 
     def of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the pieces in a row, and how many each piece has."""
