@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_pairs, decontamination, html, lines, mixing, passages, periods, quality, similarity, tokens, toxicity, warc
+from tillroll.llm import alignment, byte_pairs, decontamination, html, lines, mixing, passages, periods, quality, similarity, tokens, toxicity, warc
 from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import read_table
 
@@ -149,3 +149,13 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def tokenizer_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups and links between the tokens of two tokenizers in every document, and how usual its links are."""
+    path = new_folder(spark, "both-ids")
+    alignment.write_both_ids(read_table(spark, folder, "documents", ["doc_id", "text"]), path)
+    tokens = spark.read.parquet(path)
+    groups = F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256)).alias("groups_sha256")
+    aligned = alignment.alignments(tokens).select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", groups)
+    return aligned.join(alignment.link_scores(tokens, alignment.pair_counts(tokens)), "row").drop("row")
