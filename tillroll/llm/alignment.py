@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.byte_pairs import PairMerger, Vocabulary, id_lists, ids_of_texts, tokenizer_text
-from tillroll.llm.pieces import REMEMBERED, PieceIds
-from tillroll.llm.text import Texts, chunks
+from tillroll.llm.logistic import release_memory
+from tillroll.llm.pieces import REMEMBERED, PieceIds, text_groups
+from tillroll.llm.text import Texts
 from tillroll.session import broadcast_if_small, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -98,12 +99,12 @@ def write_both_ids(
         a = PairMerger(carried.value[0], added_tokens=False).pieces
         # Both number the same pieces in the same order.
         b = PieceIds(SpacedPieces(carried.value[1]))
-        for batch in batches:
+        for batch, group in ((b, g) for b in batches for g in text_groups(b.column(2))):
             if len(a.known) > REMEMBERED:
                 a.forget()
                 b.forget()
             found = []
-            for part, texts in chunks(batch.column(2)):
+            for part, texts in group:
                 starts = _common_starts(texts)
                 pieces = np.searchsorted(starts, texts.ends) - np.searchsorted(starts, texts.starts)
                 found.append((part, a.numbers(texts, starts), pieces))
@@ -123,6 +124,9 @@ def write_both_ids(
                 yield pa.RecordBatch.from_arrays(
                     [rest.column(0), rest.column(1), id_lists(a_ids, a_counts), id_lists(b_ids, b_counts)], ["row", "doc_id", "a_ids", "b_ids"]
                 )
+        a.forget()
+        b.forget()
+        release_memory()
 
     both = rows.mapInArrow(run, "row bigint, doc_id bigint, a_ids array<int>, b_ids array<int>")
     both.write.option("compression", "zstd").parquet(path)
@@ -192,8 +196,8 @@ class Links:
 class Aligner:
     """Links of stored rows, a bounded number of tokens at a time."""
 
-    def __init__(self, tokenizer: str, model: bytes):
-        self.a_lengths, self.b_lengths = Vocabulary(tokenizer).length, SpacedPieces(model).lengths
+    def __init__(self, a_lengths: np.ndarray, b_lengths: np.ndarray):
+        self.a_lengths, self.b_lengths = a_lengths, b_lengths
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Links]]:
         for batch in batches:
@@ -210,7 +214,8 @@ class Aligner:
 
 def _aligner(tokens: DataFrame, byte_level: str | None, spaced: str | None):
     with open(spaced or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        carried = tokens.sparkSession.sparkContext.broadcast((tokenizer_text(byte_level), file.read()))
+        lengths = Vocabulary(tokenizer_text(byte_level)).length, SpacedPieces(file.read()).lengths
+    carried = tokens.sparkSession.sparkContext.broadcast(lengths)
     return lambda: Aligner(*carried.value)
 
 

@@ -21,8 +21,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tillroll.llm.pieces import REMEMBERED, PieceIds, gathered
-from tillroll.llm.text import Texts, chunks
+from tillroll.llm.pieces import REMEMBERED, PieceIds, gathered, text_groups
+from tillroll.llm.text import Texts
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -236,10 +236,10 @@ def with_token_ids(docs: DataFrame, result: str = "ids", text: str = "text", tok
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = PairMerger(carried.value)
-        for batch in batches:
+        for batch, group in ((b, g) for b in batches for g in text_groups(b.column(column))):
             if len(merger.pieces.known) > REMEMBERED:
                 merger.pieces.forget()
-            found = [(rows, *merger.numbered(texts)) for rows, texts in chunks(batch.column(column))]
+            found = [(rows, *merger.numbered(texts)) for rows, texts in group]
             merger.pieces.learn()
             for rows, numbers, counts in found:
                 part = batch.slice(rows.start, rows.stop - rows.start)

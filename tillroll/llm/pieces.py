@@ -3,21 +3,38 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
-from tillroll.llm.text import SpanHasher, Texts
+from tillroll.llm.text import SpanHasher, Texts, chunks
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Pieces that one task remembers; beyond them it starts anew with its next batch.
-REMEMBERED = 300_000
+#: Pieces that one task remembers; beyond them it starts anew with its next texts.
+REMEMBERED = 200_000
+#: Bytes of text whose new pieces are encoded together.
+TEXT_BYTES = 8 << 20
 #: New pieces encoded together.
 AT_ONCE = 100_000
 
 
+def text_groups(column: pa.Array) -> Iterator[list[tuple[slice, Texts]]]:
+    """The chunks of a text column, about ``TEXT_BYTES`` at a time."""
+    group: list[tuple[slice, Texts]] = []
+    size = 0
+    for rows, texts in chunks(column):
+        group.append((rows, texts))
+        size += len(texts.data)
+        if size >= TEXT_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def gathered(values: np.ndarray, begin: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The stretches ``values[begin:begin + count]`` in a row."""
     stop = np.cumsum(count)
