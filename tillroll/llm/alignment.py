@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.byte_pairs import PairMerger, Vocabulary, id_lists, ids_of_texts, tokenizer_text
+from tillroll.llm.byte_pairs import PairMerger, Vocabulary, ids_of_texts, tokenizer_text
 from tillroll.llm.logistic import release_memory
 from tillroll.llm.pieces import REMEMBERED, PieceIds, text_groups
-from tillroll.llm.text import Texts
+from tillroll.llm.text import Texts, texts_of
 from tillroll.session import broadcast_if_small, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,6 +79,16 @@ def _common_starts(texts: Texts) -> np.ndarray:
     return np.flatnonzero(start)
 
 
+def id_kind(size: int) -> np.dtype:
+    """How ids of a vocabulary of that size are stored: little-endian, of 16 bits if they fit, else of 32."""
+    return np.dtype("<u2" if size <= 1 << 16 else "<u4")
+
+
+def _packed(ids: np.ndarray, counts: np.ndarray, kind: np.dtype) -> pa.Array:
+    bounds = np.append(0, np.cumsum(counts)) * kind.itemsize
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype(kind))]).cast(pa.binary())
+
+
 def write_both_ids(
     docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text", byte_level: str | None = None, spaced: str | None = None
 ) -> None:
@@ -87,7 +97,7 @@ def write_both_ids(
     ``byte_level`` is the path of a byte-level BPE file and ``spaced`` that of a
     sentencepiece model that adds the space itself (default: byte_bpe_50k.json and
     piece_bpe_32k.model in the folder that TOKENIZER_DIR names).  Special tokens in texts
-    are ordinary text.  A null or empty text, and one that the second tokenizer does not
+    are ordinary text.  Ids are binary (see ``id_kind``).  A null or empty text, and one that the second tokenizer does not
     spell out in full, has no ids of either.  ``row`` tells repeated document ids apart.
     """
     with open(spaced or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
@@ -96,9 +106,10 @@ def write_both_ids(
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("bigint").alias("doc_id"), full.alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a = PairMerger(carried.value[0], added_tokens=False).pieces
+        first, second = PairMerger(carried.value[0], added_tokens=False), SpacedPieces(carried.value[1])
+        a_size, b_size = len(Vocabulary(carried.value[0]).length), len(second.lengths)
         # Both number the same pieces in the same order.
-        b = PieceIds(SpacedPieces(carried.value[1]))
+        a, b = first.pieces, PieceIds(second)
         for batch, group in ((b, g) for b in batches for g in text_groups(b.column(2))):
             if len(a.known) > REMEMBERED:
                 a.forget()
@@ -121,14 +132,13 @@ def write_both_ids(
                     a_ids, b_ids = a_ids[np.repeat(whole, a_counts)], b_ids[np.repeat(whole, b_counts)]
                     a_counts, b_counts = a_counts * whole, b_counts * whole
                 rest = batch.slice(part.start, part.stop - part.start)
-                yield pa.RecordBatch.from_arrays(
-                    [rest.column(0), rest.column(1), id_lists(a_ids, a_counts), id_lists(b_ids, b_counts)], ["row", "doc_id", "a_ids", "b_ids"]
-                )
+                ids = [_packed(a_ids, a_counts, id_kind(a_size)), _packed(b_ids, b_counts, id_kind(b_size))]
+                yield pa.RecordBatch.from_arrays([rest.column(0), rest.column(1), *ids], ["row", "doc_id", "a_ids", "b_ids"])
         a.forget()
         b.forget()
         release_memory()
 
-    both = rows.mapInArrow(run, "row bigint, doc_id bigint, a_ids array<int>, b_ids array<int>")
+    both = rows.mapInArrow(run, "row bigint, doc_id bigint, a_ids binary, b_ids binary")
     both.write.option("compression", "zstd").parquet(path)
 
 
@@ -201,13 +211,14 @@ class Aligner:
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Links]]:
         for batch in batches:
-            a, b = batch.column("a_ids"), batch.column("b_ids")
-            counts = [np.array(ids.value_lengths(), np.int64) for ids in (a, b)]
+            stored = [(texts_of(batch.column(name)), id_kind(len(lengths))) for name, lengths in (("a_ids", self.a_lengths), ("b_ids", self.b_lengths))]
+            bounds = [np.append(ids.starts, ids.ends[-1:]) // kind.itemsize for ids, kind in stored]
+            counts = [np.diff(b) for b in bounds]
             ends = np.cumsum(counts[0])
             row = 0
             while row < len(batch):
                 size = max(1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + TOKENS_AT_ONCE, "right")) - row)
-                ids = [np.array(x.slice(row, size).flatten()) for x in (a, b)]
+                ids = [np.frombuffer(x.data, kind)[b[row] : b[row + size]] for (x, kind), b in zip(stored, bounds)]
                 yield batch.slice(row, size), Links(*ids, *(c[row : row + size] for c in counts), self.a_lengths, self.b_lengths)
                 row += size
 
