@@ -52,6 +52,26 @@ def sales_by_month(fact: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def activity_by_month(fact: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
+    """Total sales and distinct invoices, customers (CustomerID) and products per month."""
+    months = dates.select("date_key", "year_month_col")
+    # One row per invoice, customer key and day carries the sums; products are counted apart.
+    invoices = fact.groupBy("date_key", "InvoiceNo", "customer_key").agg(F.sum("total_amount").alias("_s"))
+    per_month = (
+        invoices.join(months, "date_key")
+        .join(customers.select("customer_key", "CustomerID"), "customer_key")
+        .groupBy("year_month_col")
+        .agg(
+            F.sum("_s").cast(MONEY).alias("total_sales"),
+            F.count_distinct("InvoiceNo").alias("invoices"),
+            F.count_distinct("CustomerID").alias("customers"),
+        )
+    )
+    sold = fact.select("date_key", "product_key").distinct().join(months, "date_key").select("year_month_col", "product_key").distinct()
+    products = sold.groupBy("year_month_col").agg(F.count(F.lit(1)).alias("products"))
+    return per_month.join(products, "year_month_col")
+
+
 def sales_by_country_month(fact: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
     """Sales, distinct invoices and distinct customer keys per (Country, month)."""
     lines = fact.select("customer_key", "date_key", "InvoiceNo", "total_amount").join(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import key_to_date, year_month
 from tillroll.operators import approx, basket, cleaning, geo, modeling, quality, reports, rfm, targets, warehouse
-from tillroll.plans import incremental, jobs
+from tillroll.plans import changes, incremental, jobs
 from tillroll.plans.star import Star
 from tillroll.session import checkpoint_dir, materialize
 from tillroll.sources import csv_files, feed, tables, workbooks
@@ -90,7 +90,7 @@ def load_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 def cleaning_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What became of every landed line, to reconcile reported sales with the raw export."""
     s = Star.from_folder(spark, folder)
-    return quality.reconciliation(s.raw, s.staged, s.clean, s.fact)
+    return quality.reconciliation(s.raw, s.staged, s.clean, s.history.fact)
 
 
 # ------------------------------------------------------------- audit listings
@@ -201,7 +201,7 @@ def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 def _segments(spark: SparkSession, folder: str) -> list[DataFrame]:
     """Customers with and without a sales region, scored and stored together once per version of their inputs."""
     s = Star.from_folder(spark, folder)
-    source = tables.version(spark, folder, "invoice_lines", "country_regions")
+    source = tables.version(spark, folder, "invoice_lines", "country_regions") + s.appends
     names = ["rfm_customer_segments", "rfm_invalid_countries"]
     if s.store.latest_run(names[0], source) is None:
         scored = materialize(rfm.scored_customers(s.fact_lines, s.dim_customer, tables.country_regions(spark, folder)))
@@ -257,7 +257,7 @@ def segment_migration_matrix_by_month(spark: SparkSession, folder: str) -> DataF
 def analytics_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly refresh over the star schema of the present invoice lines."""
     s = Star.from_folder(spark, folder)
-    source = tables.version(spark, folder, "invoice_lines", "country_regions")
+    source = tables.version(spark, folder, "invoice_lines", "country_regions") + s.appends
     return jobs.analytics_refresh(s.store, s.fact, s.dim_customer, tables.country_regions(spark, folder), source)
 
 
@@ -281,7 +281,7 @@ def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_sales_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """How the weekly files change the sales already reported per month."""
-    return reports.sales_restatement(Star.from_folder(spark, folder).fact, _weekly(spark, folder).fact)
+    return reports.sales_restatement(Star.from_folder(spark, folder, appended=False).fact, _weekly(spark, folder).fact)
 
 
 # ------------------------------------------------------------- baskets
@@ -415,26 +415,24 @@ def append_dim_date_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_fact_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the weekly files' facts with the members and days they need, in one commit; returns the new facts.
-
-    The appended rows of each table lie in a store beside the star schema, under the
-    version of their inputs, so a rerun over the same files adds nothing.
-    """
-    store = jobs.default_store(spark, folder + "#appended")
-    source = tables.version(spark, folder, "invoice_lines", "invoice_files")
-    if store.latest_run("fact_sales", source) is None:
-        s = Star.from_folder(spark, folder)
-        batch = _weekly_batch(spark, folder)
-        customers = materialize(incremental.append_customers(s.dim_customer, batch))
-        products = materialize(incremental.append_products(s.dim_product, batch))
-        added = {
-            "dim_customer": customers.join(s.dim_customer, "customer_key", "left_anti"),
-            "dim_product": products.join(s.dim_product, "product_key", "left_anti"),
-            "dim_date": incremental.new_dates(s.dim_date, batch),
-            "fact_sales": incremental.append_facts(s.fact, batch, customers, products),
-        }
-        store.write(added, new_run_id(source))
-    return store.read("fact_sales", source)
+    """Append the weekly files' facts, with the members and days they need, to the stored star schema; returns the appended facts."""
+    s = Star.from_folder(spark, folder, appended=False)
+    incremental.append_new_files(s, tables.invoice_files(spark, folder))
+    return s.store.read_appended("fact_sales", s.source)
+
+
+def weekly_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the weekly files to the stored star schema and report each month's sales from all of it."""
+    incremental.append_new_files(Star.from_folder(spark, folder, appended=False), tables.invoice_files(spark, folder))
+    s = Star.from_folder(spark, folder, appended=True)
+    return reports.activity_by_month(s.fact_lines, s.dim_customer, s.dim_date)
+
+
+def warehouse_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines that each landing day's files added to or removed from the warehouse."""
+    s = Star.from_folder(spark, folder, appended=False)
+    changes.log_new_files(s, tables.invoice_files(spark, folder))
+    return changes.change_log(s)
 
 
 # ------------------------------------------------------------- revenue targets

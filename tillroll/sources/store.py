@@ -6,6 +6,10 @@ being read fails.  Each run therefore writes its tables into fresh folders
 ``<root>/_commits/<run_id>``.  Readers pick the newest committed run holding
 the table, so a stopped run leaves nothing visible, and tables written in one
 commit are always read together.  Old runs are kept; nothing is deleted.
+
+A table can also grow: ``append`` commits rows to add to it, and ``read_current`` reads
+the table with all rows appended since as one.  ``compact`` writes that union as a whole
+table again, so that reads stay at a few runs however many weeks were appended.
 """
 
 from __future__ import annotations
@@ -21,6 +25,10 @@ def new_run_id(source: str = "") -> str:
     return f"{int(time.time() * 1000):015d}-{source}-{uuid.uuid4().hex[:12]}"
 
 
+#: Marks of runs that add rows to a table, and of those that hold it whole after appends.
+ADDED, WHOLE = ".added", ".whole"
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -101,9 +109,41 @@ class TableStore:
 
     def read_all(self, name: str, schema: str | None = None) -> DataFrame:
         """Union of ``name`` over every committed run: the table of an append-only job."""
-        paths = [self.table_path(name, r) for r in self.runs_with(name)]
+        return self._union(name, self.runs_with(name), schema)
+
+    def _union(self, name: str, runs: list[str], schema: str | None) -> DataFrame:
+        paths = [self.table_path(name, r) for r in runs]
         if not paths:
             if schema is None:
                 raise KeyError(f"no committed table {name!r} under {self.root}")
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*paths)
+
+    # -- growing tables
+    def appended_runs(self, name: str, source: str) -> list[str]:
+        """Runs that added rows to ``name`` as made from version ``source`` of the input, oldest first."""
+        return [r for r in self.runs_with(name) if r.split("-")[1] == source + ADDED]
+
+    def append(self, tables: dict[str, DataFrame], source: str) -> str:
+        """Add rows to several tables in one commit."""
+        return self.write(tables, new_run_id(source + ADDED))
+
+    def current_runs(self, name: str, source: str) -> list[str]:
+        """The newest whole table and the runs appended to it since."""
+        whole = self.latest_run(name, source + WHOLE)
+        base = whole or self.latest_run(name, source)
+        return [r for r in [base] if r] + [r for r in self.appended_runs(name, source) if whole is None or r > whole]
+
+    def read_current(self, name: str, source: str, schema: str | None = None) -> DataFrame:
+        """``name`` with all rows appended to it; without any run an empty table of ``schema``."""
+        return self._union(name, self.current_runs(name, source), schema)
+
+    def read_appended(self, name: str, source: str, schema: str | None = None) -> DataFrame:
+        """Only the rows that were appended to ``name``."""
+        return self._union(name, self.appended_runs(name, source), schema)
+
+    def compact(self, names: list[str], source: str, most_runs: int = 8) -> str | None:
+        """Write the tables whole again if any of them lies in more than ``most_runs`` runs; all in one commit."""
+        if max((len(self.current_runs(name, source)) for name in names), default=0) <= most_runs:
+            return None
+        return self.write({name: self.read_current(name, source) for name in names}, new_run_id(source + WHOLE))
