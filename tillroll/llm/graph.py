@@ -14,7 +14,7 @@ from tillroll.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Edges that a task holds at once when it shortens its own edges.
+#: Edges that a task holds at once when it shortens its own edges; fewer edges are connected in one task.
 EDGES_AT_ONCE = 250_000
 
 
@@ -56,11 +56,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Tasks first connect what their own edges connect.  Each round then points every node
     to its smallest neighbour, follows the pointers to their ends by doubling, and drops
     the edges inside what has met.  At least half of the nodes that still have edges go in
-    a round.
+    a round.  As soon as the edges that are left fit into one task, it connects them all.
     """
     labels = None
     edges = materialize(_shortened(edges.select("a", "b").filter("a <> b").distinct()))
-    while labels is None or not edges.isEmpty():
+    while edges.count() >= EDGES_AT_ONCE:
         both = edges.union(edges.select("b", "a"))
         jump = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("top")).select("node", F.least("node", "top").alias("top"))
         while True:
@@ -69,14 +69,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             jump = longer.drop("moved")
             if longer.filter("moved").isEmpty():
                 break
-        if labels is None:
-            labels = jump.withColumnRenamed("top", "component")
-        else:
-            labels = materialize(
-                labels.join(jump.withColumnRenamed("node", "component"), "component", "left").select(
-                    "node", F.coalesce("top", "component").alias("component")
-                )
-            )
+        labels = _followed(labels, jump)
         met = edges.join(jump.toDF("a", "a2"), "a").join(jump.toDF("b", "b2"), "b").filter("a2 <> b2")
         edges = materialize(_shortened(met.select(F.col("a2").alias("a"), F.col("b2").alias("b")).distinct()))
-    return labels
+    stars = _shortened(edges.coalesce(1))
+    return _followed(labels, stars.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("top")).distinct())
+
+
+def _followed(labels: DataFrame | None, jump: DataFrame) -> DataFrame:
+    """The components ``labels`` after each went where ``jump`` (node, top) takes it."""
+    if labels is None:
+        return materialize(jump.withColumnRenamed("top", "component"))
+    moved = labels.join(jump.withColumnRenamed("node", "component"), "component", "left")
+    return materialize(moved.select("node", F.coalesce("top", "component").alias("component")))
