@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.llm.logistic import release_memory
 from tillroll.llm.text import Texts, chunks
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,6 +46,9 @@ def with_text_result(
             for rows, texts in chunks(batch.column(at)):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 yield pa.RecordBatch.from_arrays([*part.columns, values(texts)], [*part.schema.names, result])
+        # The worker process lives on after its task.
+        values = None
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
