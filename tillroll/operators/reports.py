@@ -218,7 +218,7 @@ def purchase_intervals(fact: DataFrame) -> DataFrame:
 def product_return_rates(staged: DataFrame) -> DataFrame:
     """Units sold and cancelled per StockCode with any cancellation line, and the return rate."""
     lines = staged.filter(F.col("StockCode").isNotNull() & F.col("Quantity").isNotNull())
-    cancel = is_cancellation("InvoiceNo")
+    cancel = F.coalesce(is_cancellation("InvoiceNo"), F.lit(False))
     q = F.col("Quantity")
     agg = lines.groupBy("StockCode").agg(
         F.coalesce(F.sum(F.when(~cancel & (q > 0), q)), F.lit(0)).cast("bigint").alias("sold_units"),
@@ -237,9 +237,10 @@ def basket_size_by_month(fact: DataFrame) -> DataFrame:
     """Invoices, average distinct products per invoice and average invoice value per month.
 
     An invoice belongs to the month of its earliest line; it is reduced to one
-    row (products, value) before the monthly averages.
+    row (products, value) before the monthly averages.  Lines without an
+    invoice number are left out.
     """
-    per_invoice = fact.groupBy("InvoiceNo").agg(
+    per_invoice = fact.filter(F.col("InvoiceNo").isNotNull()).groupBy("InvoiceNo").agg(
         F.min("date_key").alias("_d"),
         F.count_distinct("product_key").alias("_products"),
         F.sum("total_amount").alias("_value"),

@@ -278,7 +278,7 @@ def metrics_as_of(fact: DataFrame, ends: list[dt.date]) -> DataFrame:
         days.groupBy("customer_key", "InvoiceNo")
         .agg(F.min("_p").alias("_p"))
         .groupBy("customer_key", "_p")
-        .agg(F.count(F.lit(1)).alias("_new"))
+        .agg(F.count("InvoiceNo").alias("_new"))
     )
     periods = (
         days.groupBy("customer_key", "_p")

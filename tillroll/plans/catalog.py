@@ -350,7 +350,7 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def basket_rules_by_region(spark: SparkSession, folder: str) -> DataFrame:
     s = Star.from_folder(spark, folder)
     regions = geo.customer_regions(s.dim_customer, tables.country_regions(spark, folder))
-    items = (
+    items = materialize(
         s.fact_lines.join(regions.select("customer_key", "Region"), "customer_key", "left")
         .select("Region", "InvoiceNo", "product_key")
         .distinct()
@@ -362,8 +362,13 @@ def basket_rules_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_invoice_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid records of each export file's first delivery, as raw text fields."""
-    return feed.land(tables.invoice_files(spark, folder))
+    """Valid records of each export file's first delivery, appended to the raw table; returns that table.
+
+    A file already in the table is not read again.
+    """
+    store = jobs.default_store(spark, folder + "#landed")
+    incremental.load_new_files(tables.invoice_files(spark, folder), store)
+    return incremental.landed_lines(store)
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:

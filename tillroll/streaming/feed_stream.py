@@ -64,14 +64,14 @@ def staged_stream(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def sellable(staged: DataFrame) -> DataFrame:
-    """Dated, positive, customer, non-cancelled lines with a well-formed product code."""
+    """Dated, positive, customer, non-cancelled lines with a well-formed product code; a NULL code or invoice number passes."""
     return staged.filter(
         F.col("InvoiceDate").isNotNull()
         & (F.col("Quantity") > 0)
         & (F.col("UnitPrice") > 0)
         & F.col("CustomerID").isNotNull()
-        & ~is_cancellation("InvoiceNo")
-        & F.coalesce(valid_stock_code(), F.lit(False))
+        & ~F.coalesce(is_cancellation("InvoiceNo"), F.lit(False))
+        & F.coalesce(valid_stock_code(), F.lit(True))
     )
 
 
