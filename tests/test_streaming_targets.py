@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import zipfile
 from decimal import Decimal
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, quality, targets
@@ -40,13 +43,39 @@ def test_streaming_staging_equals_batch_and_restart_adds_nothing(spark, sf001, s
 
 def test_streaming_monthly_sales_equal_batch(spark, sf001, scratch_dir):
     paths = _paths(sf001, scratch_dir, "stream-monthly")
-    feed_stream.run_monthly_sales(spark, paths)
+    feed_stream.run_staging(spark, paths)
     got = {r["year_month_col"]: (r["total_sales"], r["lines"]) for r in feed_stream.monthly_totals(spark, paths).collect()}
     staged = cleaning.stage(feed.land(tables.invoice_files(spark, sf001)))
     want = {r["year_month_col"]: (r["total_sales"], r["lines"]) for r in feed_stream.monthly_sales(staged).collect()}
     assert got == want and got
 
 
+def test_only_the_first_delivery_of_a_file_counts(spark, scratch_dir):
+    """Made-up lines: a longer, changed delivery in the same batch and another in a later one change nothing."""
+    folder = os.path.join(scratch_dir, "deliveries")
+    paths = feed_stream.FeedPaths(source=f"{folder}/invoice_files.parquet*", base=folder, output=os.path.join(scratch_dir, "stream-deliveries"))
+
+    def deliver(hour, numbers, name="a.csv"):
+        texts = ["header", *(f"{n},10001,cup,2,3/1/2024 9:00,1.50,11111,France" for n in numbers)]
+        rows = [(name, k + 1, dt.datetime(2024, 3, 1, hour), text.encode()) for k, text in enumerate(texts)]
+        return spark.createDataFrame(rows, feed_stream.FILES_SCHEMA)
+
+    def land(*parts):
+        reduce(DataFrame.unionByName, parts).coalesce(1).write.mode("append").parquet(f"{folder}/invoice_files.parquet")
+        feed_stream.run_staging(spark, paths)
+        totals = [tuple(r) for r in feed_stream.monthly_totals(spark, paths).collect()]
+        return sorted(r.InvoiceNo for r in feed_stream.staged_lines(spark, paths).collect()), totals
+
+    once = (["1", "2"], [("2024-03", Decimal("6.00"), 2)])
+    assert land(deliver(9, "345"), deliver(8, "12")) == once
+    assert land(deliver(7, "6789")) == once
+    assert land(deliver(7, "23", "b.csv")) == (["1", "2", "3"], [("2024-03", Decimal("9.00"), 3)])
+    store = TableStore(spark, f"{paths.output}/tables")
+    runs = store.committed_runs()
+    feed_stream.store_batch(store, deliver(7, "5", "c.csv"), 0)
+    assert store.committed_runs() == runs
+
+
 def test_target_loader_refuses_unsound_workbooks(spark, sf001, scratch_dir):
     store = TableStore(spark, os.path.join(scratch_dir, "targets"))
     stored, report = targets.load_revenue_targets(store, tables.revenue_targets(spark, sf001))

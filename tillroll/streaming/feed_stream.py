@@ -1,14 +1,15 @@
 """Structured Streaming over the landing export files.
 
 The file source picks up new Parquet files of export lines as they land.  Each
-line is de-duplicated on (file_name, line_no), so a repeated delivery of a
-file adds nothing; valid records are typed exactly as the batch staging layer
-and collapsed to distinct lines in streaming state.  Progress lives in each
-query's checkpoint, so a restarted query neither loses nor repeats files, and
-the file sink's commit log makes its output exactly-once.
-
-At scale the de-duplication state should live in the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``), which the session sets.
+micro-batch accepts the first delivery of every file name that no earlier batch
+accepted, and skips all others, so a repeated delivery changes nothing even if its
+content differs.  The accepted records are typed exactly as the batch staging layer, and
+lines that no batch has stored yet are appended with their monthly sums.
+
+Every batch commits its tables and its list of accepted deliveries together, under the
+batch's number.  A batch that a restarted query runs again finds that number and does
+nothing, so neither files nor sums are lost or repeated.  What was accepted lies in the
+table store and not in streaming state, which therefore stays empty.
 """
 
 from __future__ import annotations
@@ -20,11 +21,17 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import is_cancellation, valid_stock_code
 from tillroll.operators import cleaning, quality
+from tillroll.session import materialize
 from tillroll.sources import feed
 from tillroll.sources.store import TableStore, new_run_id
 
 FILES_SCHEMA = "file_name string, line_no int, landed_at timestamp_ntz, record binary"
-MONTHLY_TABLE = "streaming_sales_by_month"
+ACCEPTED, STAGED, QUARANTINE, MONTHLY = "accepted_deliveries", "staged_lines", "quarantined_records", "monthly_sales"
+ACCEPTED_SCHEMA = "file_name string, landed_at timestamp_ntz"
+STAGED_SCHEMA = (
+    "InvoiceNo string, StockCode string, Description string, Quantity int, InvoiceDate timestamp_ntz, "
+    "UnitPrice decimal(10,2), CustomerID int, Country string"
+)
 
 
 @dataclass
@@ -35,9 +42,6 @@ class FeedPaths:
     base: str
     output: str
 
-    def out(self, name: str) -> str:
-        return f"{self.output}/{name}"
-
     def checkpoint(self, name: str) -> str:
         return f"{self.output}/_checkpoints/{name}"
 
@@ -50,17 +54,10 @@ def landing_stream(spark: SparkSession, paths: FeedPaths, files_per_trigger: int
     return reader.parquet(paths.source)
 
 
-def first_delivery_lines(stream: DataFrame) -> DataFrame:
-    """Each (file_name, line_no) once: the first delivery seen; later copies of a file are dropped."""
-    return stream.dropDuplicates(["file_name", "line_no"])
-
-
-def staged_stream(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed distinct valid lines, quarantined records) of a landing stream."""
-    parsed = feed.parsed_records(first_delivery_lines(stream))
-    staged = cleaning.stage(parsed.filter("valid"))
-    bad = parsed.filter(~F.col("valid")).select("file_name", "line_no", F.col("text").alias("record"))
-    return staged, bad
+def accepted_deliveries(batch: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The earliest delivery in ``batch`` of each file name that is not among the ``accepted`` ones."""
+    first = batch.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    return first.join(accepted.select("file_name"), "file_name", "left_anti")
 
 
 def sellable(staged: DataFrame) -> DataFrame:
@@ -76,7 +73,7 @@ def sellable(staged: DataFrame) -> DataFrame:
 
 
 def monthly_sales(staged: DataFrame) -> DataFrame:
-    """Running totals per invoice month; late lines update their own month."""
+    """Sales and lines per invoice month."""
     return (
         sellable(staged)
         .groupBy(F.date_format("InvoiceDate", "yyyy-MM").alias("year_month_col"))
@@ -87,58 +84,52 @@ def monthly_sales(staged: DataFrame) -> DataFrame:
     )
 
 
-def _to_files(df: DataFrame, path: str, checkpoint: str):
-    return (
-        df.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def run_staging(spark: SparkSession, paths: FeedPaths) -> None:
-    """Process every landed file not yet processed into the staged-lines and quarantine sinks."""
-    staged, bad = staged_stream(landing_stream(spark, paths))
-    queries = [
-        _to_files(staged, paths.out("staged"), paths.checkpoint("staged")),
-        _to_files(bad, paths.out("quarantine"), paths.checkpoint("quarantine")),
-    ]
-    for q in queries:
-        q.awaitTermination()
+def _store(spark: SparkSession, paths: FeedPaths) -> TableStore:
+    return TableStore(spark, f"{paths.output}/tables")
 
 
-def run_monthly_sales(spark: SparkSession, paths: FeedPaths) -> None:
-    """Update the running monthly totals; each micro-batch commits the complete result to the store."""
-    store = TableStore(spark, paths.out("monthly"))
-    staged, _ = staged_stream(landing_stream(spark, paths))
+def store_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    """Append what the first deliveries in a micro-batch bring; a batch number that is committed already is skipped."""
+    mark = f"batch{batch_id}"
+    if any(run.split("-")[1] == mark for run in store.committed_runs()):
+        return
+    accepted = materialize(accepted_deliveries(batch, store.read_all(ACCEPTED, ACCEPTED_SCHEMA)))
+    parsed = materialize(feed.parsed_records(batch.join(accepted, ["file_name", "landed_at"], "left_semi")))
+    staged, known = cleaning.stage(parsed.filter("valid")), store.read_all(STAGED, STAGED_SCHEMA)
+    same = [staged[c].eqNullSafe(known[c]) for c in cleaning.LINE_COLUMNS]
+    fresh = materialize(staged.join(known, same, "left_anti"))
+    bad = parsed.filter(~F.col("valid")).select("file_name", "line_no", F.col("text").alias("record"))
+    store.write({STAGED: fresh, QUARANTINE: bad, MONTHLY: monthly_sales(fresh), ACCEPTED: accepted}, new_run_id(mark))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write({MONTHLY_TABLE: batch}, run_id=f"{batch_id:015d}-{new_run_id()}")
 
-    q = (
-        monthly_sales(staged)
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", paths.checkpoint("monthly"))
+def run_staging(spark: SparkSession, paths: FeedPaths, files_per_trigger: int | None = None) -> None:
+    """Process every landed file not yet processed into the tables of staged lines, quarantine and monthly sums."""
+    store = _store(spark, paths)
+    query = (
+        landing_stream(spark, paths, files_per_trigger)
+        .writeStream.foreachBatch(lambda batch, batch_id: store_batch(store, batch, batch_id))
+        .option("checkpointLocation", paths.checkpoint("landings"))
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
+    query.awaitTermination()
 
 
 def staged_lines(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    """Committed output of the staging stream."""
-    return spark.read.parquet(paths.out("staged"))
+    """Distinct typed lines of all accepted deliveries."""
+    return _store(spark, paths).read_all(STAGED, STAGED_SCHEMA)
 
 
 def quarantined_records(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    return spark.read.parquet(paths.out("quarantine"))
+    return _store(spark, paths).read_all(QUARANTINE, "file_name string, line_no int, record string")
 
 
 def monthly_totals(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    return TableStore(spark, paths.out("monthly")).read(MONTHLY_TABLE)
+    """Sales per month so far, from the sums that every batch added."""
+    added = _store(spark, paths).read_all(MONTHLY, "year_month_col string, total_sales decimal(22,2), lines bigint")
+    return added.groupBy("year_month_col").agg(
+        F.sum("total_sales").cast("decimal(22,2)").alias("total_sales"), F.sum("lines").alias("lines")
+    )
 
 
 def feed_quality(spark: SparkSession, paths: FeedPaths) -> DataFrame:
