@@ -3,6 +3,8 @@
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, frame
 from tillroll.llm import decontamination, html, mixing, quality, tokens, toxicity, warc
+from tillroll.llm.frames import packed
 
 
 def words(text, pattern=r"[^\x20\x09-\x0D]+"):
@@ -189,6 +192,31 @@ def test_archives_give_back_every_page(spark, monkeypatch):
     assert not found
 
 
+def test_one_page_id_with_two_payloads_keeps_both(spark):
+    pages = [(3, None, "A"), (5, None, "A"), (5, None, "B"), (3, None, "A")]
+    records = warc.read_bundles(warc.to_bundles(frame(spark, pages, "page_id bigint, url string, html string"))).collect()
+    found = sorted((r.record_id, r.record_type, r.refers_to, bytes(r.payload) if r.payload is not None else None) for r in records)
+    assert found == [("3", "response", None, b"A")] * 2 + [("5", "response", None, b"B"), ("5", "revisit", "3", None)]
+
+
+def test_empty_drawings_and_own_elements_hide_no_text():
+    model = html.fit_content_model(html.labelled_layouts())
+    page = "<body><article><h1>Tea</h1><p>one<svg/> two</p><title-card>three</title-card><p>four <svg class='a'/>five</p><svg><text>no</text></svg></article>"
+    assert " ".join(model.main_texts([page])[0].split()) == "Tea one two three four five"
+
+
+def test_models_work_where_the_package_is_missing(tmp_path):
+    model = packed(html.fit_content_model(html.labelled_layouts()))
+    code = (
+        "import importlib.util, pickle, sys\n"
+        "assert importlib.util.find_spec('tillroll') is None\n"
+        "print(pickle.loads(sys.stdin.buffer.read()).main_texts(['only text']))"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], input=model, capture_output=True, cwd=tmp_path, env=env, check=False)
+    assert done.stdout.decode().strip().endswith("['only text']"), done.stderr.decode()
+
+
 def test_main_text_of_pages_unlike_the_labelled_ones(spark):
     model = html.fit_content_model(html.labelled_layouts())
     page = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Callable, Iterator
 
@@ -17,6 +18,17 @@ from tillroll.llm.text import Texts, chunks
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def packed(model: object) -> bytes:
+    """``model`` with the code of its class, so that executors need no installed copy of this package."""
+    return cloudpickle.dumps(model)
+
+
+def carried(df: DataFrame, model: object) -> Callable[[], object]:
+    """Send ``model`` to the executors; tasks call the result to get it."""
+    sent = df.sparkSession.sparkContext.broadcast(packed(model))
+    return lambda: pickle.loads(sent.value)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or ``name`` with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

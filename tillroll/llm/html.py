@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import with_text_result
+from tillroll.llm.frames import carried, with_text_result
 from tillroll.llm.logistic import sigmoid
 from tillroll.llm.text import Texts
 
@@ -58,7 +58,7 @@ LAYOUTS = [
 ]
 
 _token = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(UNSEEN) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<svg(?:\s[^>]*)?/>|<(" + "|".join(UNSEEN) + r")(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S | re.I,
 )
@@ -255,10 +255,10 @@ def with_main_text(pages: DataFrame, model: ContentModel, result: str = "main_te
     A null, empty or textless page gives an empty string; text without any markup is
     one block.
     """
-    carried = pages.sparkSession.sparkContext.broadcast(model)
+    sent = carried(pages, model)
 
     def compute():
-        fitted = carried.value
+        fitted = sent()
 
         def values(texts: Texts) -> pa.Array:
             return pa.array(fitted.main_texts([texts.bytes(i).decode() for i in range(len(texts))]), pa.string())

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import free_name, with_text_result
+from tillroll.llm.frames import carried, free_name, with_text_result
 from tillroll.llm.logistic import SparseRows, fit_calibration, fit_logistic, sigmoid
 from tillroll.llm.text import SpanHasher, Texts, Words, covered, ngram_hashes, per_text, within
 
@@ -186,10 +186,10 @@ def with_quality(
     those of which over 30% of the words lie in repeated eight-word windows.
     Without a model, every text that passes them is kept.
     """
-    carried = docs.sparkSession.sparkContext.broadcast(model)
+    sent = carried(docs, model)
 
     def compute():
-        fitted = carried.value
+        fitted = sent()
 
         def values(texts: Texts) -> pa.Array:
             words = Words(texts)

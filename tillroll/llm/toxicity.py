@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import free_name, with_text_result
+from tillroll.llm.frames import carried, free_name, with_text_result
 from tillroll.llm.logistic import fit_calibration, release_memory, sigmoid
 from tillroll.llm.text import PLAIN_WORD, Texts, Words, per_text
 
@@ -289,10 +289,10 @@ def with_toxicity(docs: DataFrame, field: TokenField, result: str = "toxicity",
 
     Null, empty and wordless texts get the score of a document without toxic tokens.
     """
-    carried = docs.sparkSession.sparkContext.broadcast(field)
+    sent = carried(docs, field)
 
     def compute():
-        fitted = carried.value
+        fitted = sent()
 
         def values(texts: Texts) -> pa.Array:
             words = Words(texts, PLAIN_WORD, lower=True)

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import zstandard
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import broadcast_if_small, materialize
@@ -137,15 +137,19 @@ def read_record(bundle: bytes, frame: int, offset: int) -> dict:
     return parse_record(zstandard.ZstdDecompressor().decompress(bundle[start:end]), offset)[0]
 
 
+def _payload(html: str) -> Column:
+    return F.encode(F.coalesce(F.col(html), F.lit("")), "UTF-8")
+
+
 def revisits(pages: DataFrame, page_id: str = "page_id", html: str = "html", least_bytes: int = 0) -> DataFrame:
-    """(page, refers_to) of pages whose payload an earlier page id already has."""
-    payload = F.encode(F.coalesce(F.col(html), F.lit("")), "UTF-8")
+    """(page, key, refers_to) of payloads that an earlier page id already has; ``key`` is the payload's SHA-1."""
+    payload = _payload(html)
     keyed = materialize(
         pages.filter(F.octet_length(payload) >= least_bytes).select(F.col(page_id).alias("page"), F.sha1(payload).alias("key"))
     )
     first = keyed.groupBy("key").agg(F.min("page").alias("refers_to"), F.max("page").alias("last"))
     first = first.filter(F.col("refers_to") < F.col("last")).drop("last")
-    return keyed.join(first, "key").filter(F.col("page") > F.col("refers_to")).select("page", "refers_to").distinct()
+    return keyed.join(first, "key").filter(F.col("page") > F.col("refers_to")).select("page", "key", "refers_to").distinct()
 
 
 def to_bundles(
@@ -160,11 +164,12 @@ def to_bundles(
 
     Of equal payloads of ``least_bytes`` or more, the smallest page id gets the
     response and the others revisit it.  A null page is an empty payload; a null url
-    leaves the target out.
+    leaves the target out.  A page id may repeat: each of its rows has a record, judged by
+    its own payload.
     """
     repeats = broadcast_if_small(materialize(revisits(pages, page_id, html, least_bytes)))
-    source = pages.select(F.col(page_id).alias("page"), F.col(url).alias("url"), F.col(html).alias("html"))
-    rows = source.join(repeats, "page", "left").select(
+    source = pages.select(F.col(page_id).alias("page"), F.col(url).alias("url"), F.col(html).alias("html"), F.sha1(_payload(html)).alias("key"))
+    rows = source.join(repeats, ["page", "key"], "left").select(
         F.col("page").cast("string"), "url", "html", F.col("refers_to").cast("string")
     )
 
