@@ -160,3 +160,16 @@ def test_backtest_predictions_ignore_later_sales(spark, sf01):
     doubled = fact.withColumn("total_amount", F.when(F.col("date_key") == last, F.col("total_amount") * 2).otherwise(F.col("total_amount")))
     for r in modeling.clv_backtest(doubled).collect():
         assert r["predicted_spend"] == pytest.approx(full[r["customer_key"]]["predicted_spend"])
+
+
+def test_seasonality_shares_each_calendar_year(spark):
+    rows = [(1, 20230105, 3), (1, 20230207, 1), (1, 20240101, 5), (2, 20240101, 2), (1, 20230120, 4)]
+    fact = spark.createDataFrame([(p, d, Decimal(a)) for p, d, a in rows], "product_key int, date_key int, total_amount decimal(12,2)")
+    products = spark.createDataFrame([(1, "10001"), (2, "10002")], "product_key int, StockCode string")
+    got = sorted(tuple(r) for r in reports.product_seasonality(fact, products).collect())
+    assert got == [
+        (1, "10001", "2023-01", Decimal(7), Decimal(8), 0.875),
+        (1, "10001", "2023-02", Decimal(1), Decimal(8), 0.125),
+        (1, "10001", "2024-01", Decimal(5), Decimal(5), 1.0),
+        (2, "10002", "2024-01", Decimal(2), Decimal(2), 1.0),
+    ]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillroll.functions import is_cancellation, key_to_date
 from tillroll.functions.dates import year_month
@@ -119,6 +120,18 @@ def sales_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def product_seasonality(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product and month with sales: their sum, that of the calendar year, and the month's share of it."""
+    month = year_month(key_to_date("date_key")).alias("year_month_col")
+    monthly = fact.groupBy("product_key", month).agg(F.sum("total_amount").cast(MONEY).alias("sales"))
+    # At most twelve rows a window.
+    year = Window.partitionBy("product_key", F.substring("year_month_col", 1, 4))
+    shares = monthly.withColumn("year_sales", F.sum("sales").over(year).cast(MONEY))
+    return shares.join(products.select("product_key", "StockCode"), "product_key").select(
+        "product_key", "StockCode", "year_month_col", "sales", "year_sales", F.try_divide(F.col("sales").cast("double"), F.col("year_sales").cast("double")).alias("share")
+    )
+
+
 def customer_months(fact: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
     """Distinct (CustomerID, month) pairs with fact rows; a customer is a CustomerID over all its keys."""
     return (

@@ -176,6 +176,12 @@ def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_return_rates(Star.from_folder(spark, folder).staged)
 
 
+def product_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's sales per month as a share of its year, to plan stock."""
+    s = Star.from_folder(spark, folder)
+    return reports.product_seasonality(s.fact_lines, s.dim_product)
+
+
 def basket_size_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices, products per invoice and invoice value per month."""
     return reports.basket_size_by_month(Star.from_folder(spark, folder).fact_lines)
