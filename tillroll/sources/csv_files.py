@@ -2,37 +2,111 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.window import Window
 
+from tillroll.session import materialize
 from tillroll.sources.tables import RAW_LINE_COLUMNS
 
-RAW_SCHEMA = StructType([StructField(c, StringType(), True) for c in RAW_LINE_COLUMNS])
+RAW_SCHEMA = ", ".join(f"{c} string" for c in RAW_LINE_COLUMNS)
 NULL_MARK = "\\N"
+PARSING = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
+
+#: A field in quotes, or one without any quote.
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
+RECORD = rf"\A{FIELD}(?:,{FIELD})*+\r?\z"
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines with the block of the file they start in and what their quotes mean inside it.
+
+    ``inside``: whether an odd number of quotes precedes the line in its block.
+    ``start_0`` and ``start_1``: the line where the current record starts, if the block
+    itself begins outside or inside quotes.
+    """
+    text = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
+    lines = (
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+            text.alias("text"),
+        )
+        .withColumn("odd", (F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit("")))) % 2)
+    )
+    order = Window.partitionBy("file", "block").orderBy("line")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    start = lambda inside: F.last(F.when(F.col("inside") == inside, F.col("line")), ignorenulls=True).over(order)
+    return (
+        lines.withColumn("header", (F.col("block") == 0) & (F.row_number().over(order) == 1))
+        .withColumn("inside", F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2)
+        .withColumns({"start_0": start(0), "start_1": start(1)})
+    )
+
+
+def _block_states(lines: DataFrame) -> DataFrame:
+    """Per block: whether it begins inside quotes, the record it continues, and the file's line ends."""
+    blocks = lines.groupBy("file", "block").agg(
+        F.sum("odd").alias("quotes"),
+        F.max("start_0").alias("last_0"),
+        F.max("start_1").alias("last_1"),
+        F.max(F.col("header") & F.endswith("text", F.lit("\r"))).alias("crlf"),
+    )
+    whole = Window.partitionBy("file")
+    before = whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    unclosed = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file")).cast("bigint")
+    opened = F.when(F.sum("quotes").over(whole) % 2 == 1, unclosed).otherwise(F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2)
+    return (
+        blocks.withColumns({"opened": opened, "crlf": F.max("crlf").over(whole)})
+        .withColumn("last", _record("last_0", "last_1"))
+        .select("file", "block", "opened", "crlf", F.last("last", ignorenulls=True).over(before).alias("continued"))
+    )
+
+
+def _record(outside: str, inside: str) -> Column:
+    """Block and line of a record's start, given where it is for either state of the block."""
+    line = F.when(F.col("opened") == 0, F.col(outside)).otherwise(F.col(inside))
+    return F.when(line.isNotNull(), F.struct("block", line.alias("line")))
+
+
+def records(spark: SparkSession, path: str) -> DataFrame:
+    """(record): the text of every CSV record below the header lines of the files at ``path``.
+
+    A record may span lines, and a file is read by as many tasks as it has blocks.  Each
+    block counts its quotes; the counts of the blocks before it tell whether it begins
+    inside a quoted field, and so which line breaks end a record.  Only the lines of
+    records that span several are gathered.  A quote that is never closed, or one inside
+    an unquoted field that would join records, stops the load.
+    """
+    # Stored once: another reading could split the files at other places.
+    lines = materialize(_lines(spark, path))
+    placed = lines.join(_block_states(lines), ["file", "block"]).filter(~F.col("header"))
+    spans = (F.col("inside") != F.col("opened")) | (F.col("odd") == 1)
+    pieces = F.array_sort(F.collect_list(F.struct("block", "line", "text")))
+    joined = (
+        placed.filter(spans)
+        .groupBy("file", F.coalesce(_record("start_0", "start_1"), "continued").alias("start"))
+        .agg(F.array_join(F.transform(pieces, lambda p: p["text"]), "\n").alias("text"), F.first("crlf").alias("crlf"))
+    )
+    broken = F.raise_error(F.concat(F.lit("a quote inside an unquoted field in "), "file")).cast("string")
+    joined = joined.withColumn("text", F.when(F.col("text").rlike(RECORD), F.col("text")).otherwise(broken))
+    every = placed.filter(~spans).select("text", "crlf").unionByName(joined.select("text", "crlf"))
+    ended = F.when(F.col("crlf"), F.regexp_replace("text", r"\r\z", "")).otherwise(F.col("text"))
+    return every.select(ended.alias("record")).filter("record != ''")
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Quoted Latin-1 CSV with one header row, every field as text.
+    """Quoted Latin-1 CSV with one header row per file, every field as text.
 
     A doubled quote inside a quoted field is one quote, and line breaks inside it stay.
     An empty field is the empty string (a guest order's blank CustomerID must stay ''),
     and the field ``\\N`` is NULL.  Records end as the header line does, with LF or CRLF.
-    Records may span lines, so each file is read by one task: export large tables as many files.
     """
-    df = (
-        spark.read.schema(RAW_SCHEMA)
-        .option("header", True)
-        .option("encoding", "ISO-8859-1")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    # The CSV reader turns an empty field into NULL and leaves the marker as text:
+    parsed = records(spark, path).select(F.from_csv("record", RAW_SCHEMA, PARSING).alias("line"))
+    # The parser turns an empty field into NULL and leaves the marker as text:
     # restore '' first, then map the marker to NULL.
-    df = df.fillna("")
-    return df.select(
-        *[F.when(F.col(c) == F.lit(NULL_MARK), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c) for c in RAW_LINE_COLUMNS]
-    )
+    fields = parsed.select("line.*").fillna("")
+    return fields.select(*[F.when(F.col(c) != NULL_MARK, F.col(c)).alias(c) for c in RAW_LINE_COLUMNS])
