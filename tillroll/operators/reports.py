@@ -264,3 +264,31 @@ def basket_size_by_month(fact: DataFrame) -> DataFrame:
         F.avg("_products").alias("avg_products"),
         (F.sum("_value").cast("double") / F.count(F.lit(1))).alias("avg_invoice_value"),
     )
+
+
+def kpi_cube(fact: DataFrame, customers: DataFrame, segments: DataFrame) -> DataFrame:
+    """Sales, invoices, customers and invoice value for every setting of the month, region and segment filters.
+
+    Distinct invoices and customers can't be added up, so each of the eight combinations
+    of set and open filters has rows of its own; ``filters`` names the set ones.  A set
+    region is NULL for customers of unmapped countries.  ``segments`` holds Region and
+    segment per customer key.
+    """
+    cells = (
+        fact.groupBy("date_key", "customer_key", "InvoiceNo")
+        .agg(F.sum("total_amount").alias("_sales"))
+        .join(customers.select("customer_key", "CustomerID"), "customer_key")
+        .join(segments.select("customer_key", "Region", "segment"), "customer_key", "left")
+        .groupBy(year_month(key_to_date("date_key")).alias("year_month_col"), "Region", "segment", "CustomerID", "InvoiceNo")
+        .agg(F.sum("_sales").alias("_sales"))
+    )
+    names = {"year_month_col": "month", "Region": "region", "segment": "segment"}
+    cube = cells.cube(*names).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, name) for c, name in names.items()]).alias("filters"),
+        F.sum("_sales").cast(MONEY).alias("total_sales"),
+        F.count_distinct("InvoiceNo").alias("invoices"),
+        F.count_distinct("CustomerID").alias("customers"),
+    )
+    value = F.when(F.col("invoices") > 0, F.col("total_sales").cast("double") / F.col("invoices"))
+    # Without sales, the combination of open filters alone would still give a row.
+    return cube.filter("customers > 0").select("filters", *names, "total_sales", "invoices", "customers", value.alias("avg_invoice_value"))

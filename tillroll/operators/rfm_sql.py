@@ -170,6 +170,20 @@ SELECT Region, segment, CAST(count(*) AS BIGINT) AS customers, CAST(sum(monetary
 FROM segments GROUP BY Region, segment
 """
 
+KPI_CUBE_SQL = RFM_CTES + """
+SELECT concat_ws(',', CASE WHEN grouping(m) = 0 THEN 'month' END, CASE WHEN grouping(Region) = 0 THEN 'region' END,
+                 CASE WHEN grouping(segment) = 0 THEN 'segment' END) AS filters,
+       m AS year_month_col, Region, segment, CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_sales,
+       count(DISTINCT InvoiceNo) AS invoices, count(DISTINCT CustomerID) AS customers,
+       CAST(sum(total_amount) AS DOUBLE) / nullif(count(DISTINCT InvoiceNo), 0) AS avg_invoice_value
+FROM (
+  SELECT strftime(strptime(CAST(f.date_key AS VARCHAR), '%Y%m%d'), '%Y-%m') AS m, s.Region, s.segment,
+         f.total_amount, f.InvoiceNo, c.CustomerID
+  FROM fact f JOIN dim_customer c ON f.customer_key = c.customer_key
+  LEFT JOIN customers_scored s ON f.customer_key = s.customer_key
+) GROUP BY CUBE (m, Region, segment)
+"""
+
 SEGMENT_MIGRATION_SQL = (
     REPORT_CTES
     + f"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import key_to_date, year_month
-from tillroll.operators import approx, basket, cleaning, geo, modeling, quality, reports, rfm, targets, warehouse
+from tillroll.operators import approx, basket, cleaning, demand, geo, modeling, next_purchases, quality, reports, rfm, targets, warehouse
 from tillroll.plans import changes, incremental, jobs
 from tillroll.plans.star import Star
 from tillroll.session import checkpoint_dir, materialize
@@ -243,6 +243,13 @@ def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.segment_summary(rfm_customer_segments(spark, folder))
 
 
+def dashboard_kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's KPI cards for every setting of its month, region and segment filters."""
+    s = Star.from_folder(spark, folder)
+    mapped, unmapped = (df.select("customer_key", "Region", "segment") for df in _segments(spark, folder))
+    return reports.kpi_cube(s.fact_lines, s.dim_customer, mapped.unionByName(unmapped))
+
+
 def segment_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.segment_by_region(rfm_customer_segments(spark, folder))
 
@@ -312,6 +319,18 @@ def market_basket_rules(spark: SparkSession, folder: str) -> DataFrame:
     return rules.orderBy(F.desc("lift"), "antecedents", "consequents")
 
 
+def next_purchase_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """What customers come back for after buying a product, and how many days later."""
+    s = Star.from_folder(spark, folder)
+    return next_purchases.next_purchase_rules(s.fact_lines, s.dim_customer)
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of each product forecast for the next four weeks, beside a check on the last four."""
+    s = Star.from_folder(spark, folder)
+    return demand.product_demand_forecast(s.fact_lines, s.dim_product)
+
+
 def basket_rules_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Association rules mined within each invoice month, to see seasonal bundles."""
     fact = Star.from_folder(spark, folder).fact.filter(F.col("InvoiceNo").isNotNull())
