@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.operators import reports
 from tillroll.plans import catalog, changes, incremental
 from tillroll.plans.star import Star
 from tillroll.sources import feed, tables
@@ -97,12 +98,16 @@ def test_reports_include_appended_sales(spark, folder):
     spark.conf.set("spark.tillroll.appended", "true")
     try:
         grown = dict(map(tuple, catalog.sales_by_month(spark, folder).collect()))
+        by_product = {r[0]: r[-1] for r in catalog.sales_by_product(spark, folder).collect()}
+        star = Star.from_folder(spark, folder)
+        from_lines = {r[0]: r[-1] for r in reports.sales_by_product(star.fact_lines, star.dim_product).collect()}
         fact = {tuple(r) for r in catalog.build_fact_sales(spark, folder).collect()}
         orphans = catalog.star_orphan_checks(spark, folder).first()
         assert catalog.rfm_metrics(spark, folder).count() >= 1
     finally:
         spark.conf.unset("spark.tillroll.appended")
     assert fact == old | added and len({row[0] for row in fact}) == len(fact)
+    assert by_product == from_lines and sum(by_product.values()) == sum(grown.values())
     assert tuple(orphans) == (0, 0, 0)
     assert sum(grown.values()) == sum(history.values()) + sum(row[-1] for row in added)
     assert grown == {r.year_month_col: r.total_sales for r in activity}

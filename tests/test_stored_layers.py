@@ -58,7 +58,7 @@ def test_every_line_has_one_outcome(spark, landed):
 def test_reports_read_stored_layers_until_lines_change(spark, landed):
     assert [tuple(r) for r in catalog.sales_by_month(spark, landed).collect()] == [("2024-01", Decimal("7.00"))]
     read = {path.split("/run=")[0].rsplit("/", 1)[1] for path in catalog.sales_by_month(spark, landed).inputFiles()}
-    assert read == {"fact_sales", "dim_date"}
+    assert read == {"daily_product_sales", "dim_date"}
     assert catalog.analytics_refresh(spark, landed).count() == 1
 
     more = [("8", "10001", "cup", "4", "4/5/2024 9:00", "1.50", "33333", "France")]

@@ -17,6 +17,14 @@ from tillroll.functions.dates import year_month
 MONEY = "decimal(22,2)"
 
 
+def daily_product_sales(fact: DataFrame) -> DataFrame:
+    """Sales per product and day: the sums that sales reports by product or period read in place of the fact.
+
+    Sums of further loads may be added as rows of their own; the reports add them up.
+    """
+    return fact.groupBy("product_key", "date_key").agg(F.sum("total_amount").cast(MONEY).alias("total_amount"))
+
+
 def sales_by_product(fact: DataFrame, products: DataFrame) -> DataFrame:
     """StockCode, Description and total sales per product, largest first (ties by StockCode)."""
     per_key = fact.groupBy("product_key").agg(F.sum("total_amount").cast(MONEY).alias("total_sales"))

@@ -129,7 +129,7 @@ def customer_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
     s = Star.from_folder(spark, folder)
-    return reports.sales_by_product(s.fact_lines, s.dim_product)
+    return reports.sales_by_product(s.daily_sales, s.dim_product)
 
 
 def sales_by_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +139,7 @@ def sales_by_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     s = Star.from_folder(spark, folder)
-    return reports.sales_by_month(s.fact_lines, s.dim_date)
+    return reports.sales_by_month(s.daily_sales, s.dim_date)
 
 
 def sales_by_country_month(spark: SparkSession, folder: str) -> DataFrame:

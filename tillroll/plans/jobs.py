@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import basket, cleaning, quality, rfm, warehouse
+from tillroll.operators import basket, cleaning, quality, reports, rfm, warehouse
 from tillroll.session import checkpoint_dir, materialize
 from tillroll.sources.store import TableStore, new_run_id
 
@@ -18,6 +18,7 @@ WAREHOUSE_TABLES = [
     "dim_product",
     "dim_date",
     "fact_sales",
+    "daily_product_sales",
     "star_orphan_checks",
 ]
 REFRESH_TABLES = [
@@ -59,6 +60,7 @@ def warehouse_build(raw: DataFrame, store: TableStore, keep: str = "none", sourc
     fact = store.stage(
         "fact_sales", warehouse.fact_sales(clean, customers, products).sortWithinPartitions("date_key"), run
     )
+    store.stage("daily_product_sales", reports.daily_product_sales(fact), run)
     store.stage("star_orphan_checks", warehouse.orphan_checks(fact, dates, customers, products), run)
     store.commit(run, WAREHOUSE_TABLES)
     return store.read("fact_sales")

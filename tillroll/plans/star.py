@@ -16,7 +16,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, warehouse
+from tillroll.operators import cleaning, reports, warehouse
 from tillroll.plans.jobs import default_store
 from tillroll.session import materialize
 from tillroll.sources import tables
@@ -72,7 +72,7 @@ class Star:
         """A table of the star schema; its first rows never depend on appended ones."""
         if not self.appended:
             return self._after_cleaning(name, lambda: build(self))
-        getattr(self.history, {"fact_sales": "fact"}.get(name, name))
+        getattr(self.history, {"fact_sales": "fact", "daily_product_sales": "daily_sales"}.get(name, name))
         return self.store.read_current(name, self.source)
 
     @cached_property
@@ -108,6 +108,11 @@ class Star:
             lambda s: warehouse.fact_sales(s.clean, s.dim_customer, s.dim_product).sortWithinPartitions("date_key"),
         )
 
+    @cached_property
+    def daily_sales(self) -> DataFrame:
+        """Sums of the fact per product and day; each append adds its own."""
+        return self._star_table("daily_product_sales", lambda s: reports.daily_product_sales(s.fact))
+
     @property
     def fact_lines(self) -> DataFrame:
         """Fact rows without ``sales_key``, for marts that never read it."""

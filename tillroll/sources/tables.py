@@ -30,15 +30,19 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
     return df.select(*columns) if columns else df
 
 
+#: Version of what the library stores about its inputs: a change to stored tables raises it, so that they are built again.
+LAYERS = 2
+
+
 def version(spark: SparkSession, folder: str, *names: str) -> str:
-    """Digest of the tables' file names, sizes and modification times; it changes when their content does.
+    """Digest of ``LAYERS`` and the tables' file names, sizes and modification times; it changes when their content does.
 
     Only the files' metadata is read, by Spark.
     """
     files = spark.read.format("binaryFile").load([table_path(folder, n) for n in names])
     mark = F.xxhash64("path", "length", "modificationTime")
     seen = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(mark), F.sum(mark.cast("decimal(38,0)"))).first()
-    return hashlib.sha1(repr(tuple(seen)).encode()).hexdigest()[:12]
+    return hashlib.sha1(repr((LAYERS, *seen)).encode()).hexdigest()[:12]
 
 
 def invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
