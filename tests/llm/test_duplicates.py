@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import documents, frame
@@ -70,6 +71,13 @@ def test_repeated_passages_match_a_scan_of_all_starts(spark):
     assert {r[0]: (r[1], [s.end - s.start for s in r[2]], hashlib.sha256(r[3]).digest()) for r in found} == expected
 
 
+def test_ranges_share_the_suffixes_evenly():
+    data = np.random.default_rng(4).integers(97, 123, 400_000).astype(np.uint8)
+    tokens = passages.Selected(data, np.array([0, len(data)])).tokens
+    counts = np.bincount(np.searchsorted(passages.even_edges(50), tokens, "right"), minlength=50)
+    assert counts.max() < 1.5 * len(tokens) / 50
+
+
 @pytest.mark.parametrize("least", [1, 2, 3])
 def test_repeated_lines_match_a_scan_of_all_blocks(spark, least):
     seen, expected = set(), {}

@@ -7,8 +7,8 @@ the passage select the same one.  Only suffixes at selected positions go into th
 2. The leading tokens of the selected suffixes (fingerprints of 32 bytes) are compared
    over the corpus by ranges; those that stand once cannot start a repeated passage.
 3. The other suffixes, with the text around them, are partitioned by ranges of their
-   leading token between sampled splitters.  Equal passages meet in one range, where
-   the passages are sorted; of equal neighbours all but the earliest are repeats.
+   leading token.  Equal passages meet in one range, where the passages are sorted; of
+   equal neighbours all but the earliest are repeats.
 4. The repeats return to their chunks, where overlapping ones are joined.
 
 Suffixes are sorted by fingerprints, not by alphabet, as only equal ones matter.
@@ -26,7 +26,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import CHUNK_BYTES, SpanHasher, chunks, covered
+from tillroll.llm.logistic import release_memory
+from tillroll.llm.text import CHUNK_BYTES, SpanHasher, chunks, covered, mixed
 from tillroll.session import materialize, shuffle_partitions
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,10 +35,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PASSAGE = 100
 TOKEN = 32
 _PLACE_BITS = np.uint64(28)
-#: Runs of repeated tokens that are read to place the splitters.
-SPLITTER_SAMPLE = 64
+#: Chunks whose share of tokens one range compares at a time.
+RANGE_CHUNKS = 32
 #: Suffixes that one range should hold.
-RANGE_SUFFIXES = 25_000
+RANGE_SUFFIXES = 50_000
 
 CHUNKS = "chunk bigint, doc_ids binary, bounds binary, text binary"
 
@@ -73,7 +74,13 @@ class Selected:
         at = (least[start] & np.uint64((1 << 28) - 1)).astype(np.int64)
         new = np.flatnonzero(np.diff(at, prepend=-1))
         self.low, self.high = start[new], start[np.append(new[1:], len(start)) - 1]
-        self.tokens = self.hasher(at[new], at[new] + TOKEN)
+        # Selected fingerprints are small numbers; mixed again they spread evenly over all ranges.
+        self.tokens = mixed(self.hasher(at[new], at[new] + TOKEN))
+
+
+def even_edges(ranges: int) -> np.ndarray:
+    """Where all ranges of tokens but the first begin."""
+    return (np.arange(1, ranges, dtype=np.float64) / ranges * 2.0**64).astype(np.uint64)
 
 
 def packed_chunks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -111,7 +118,7 @@ def repeated_tokens(packed: DataFrame, ranges: int) -> DataFrame:
     """(chunk, tokens): leading tokens of a chunk that other chunks have too."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = (np.arange(1, ranges, dtype=np.float64) / ranges * 2.0**64).astype(np.uint64)
+        edges = even_edges(ranges)
         for row in _rows(batches):
             _, bounds, data = _unpacked(row)
             tokens = np.unique(Selected(data, bounds).tokens)
@@ -121,6 +128,7 @@ def repeated_tokens(packed: DataFrame, ranges: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(v, k) for v, k in zip(zip(*found), (pa.int32(), pa.int64(), pa.binary()))], ["range", "chunk", "tokens"]
                 )
+        release_memory()
 
     def compare(table: pa.Table) -> pa.Table:
         lists = [np.frombuffer(t, np.uint64) for t in table["tokens"].to_pylist()]
@@ -133,11 +141,11 @@ def repeated_tokens(packed: DataFrame, ranges: int) -> DataFrame:
     return rows.groupBy("range").applyInArrow(compare, "chunk bigint, tokens binary").filter("octet_length(tokens) > 0")
 
 
-def _suffixes(packed: DataFrame, tokens: DataFrame, splitters: np.ndarray) -> DataFrame:
+def _suffixes(packed: DataFrame, tokens: DataFrame, ranges: int) -> DataFrame:
     """Suffixes with a repeated token and the text around them, by range; equal ones of a chunk are sent once."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        zstd = zstandard.ZstdCompressor(level=1)
+        zstd, edges = zstandard.ZstdCompressor(level=1), even_edges(ranges)
         for row in _rows(batches):
             ids, bounds, data = _unpacked(row)
             found = Selected(data, bounds)
@@ -160,7 +168,7 @@ def _suffixes(packed: DataFrame, tokens: DataFrame, splitters: np.ndarray) -> Da
                 spans = np.stack([low[later], end[later]]).astype(np.uint32)
                 out.append((-1 - row["chunk"] % 1009, row["chunk"], spans.tobytes(), b"", b"", b""))
             low, end, doc, token = low[~later], end[~later], doc[~later], found.tokens[keep][~later]
-            place = np.searchsorted(splitters, token, "right")
+            place = np.searchsorted(edges, token, "right")
             order = np.argsort(place, kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(place[order])) + 1):
                 text = b"".join(data[a:b].tobytes() for a, b in zip(low[part], end[part]))
@@ -170,6 +178,7 @@ def _suffixes(packed: DataFrame, tokens: DataFrame, splitters: np.ndarray) -> Da
             kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 4)
             names = ["range", "chunk", "low", "size", "doc", "around"]
             yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*out), kinds)], names)
+        release_memory()
 
     joined = packed.join(tokens.groupBy("chunk").agg(F.collect_list("tokens").alias("tokens")), "chunk", "left")
     return joined.mapInArrow(cut, "range int, chunk bigint, low binary, size binary, doc binary, around binary")
@@ -232,13 +241,9 @@ def without_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     """
     ranges = shuffle_partitions(docs.sparkSession)
     packed = materialize(packed_chunks(docs, doc_id, text))
-    tokens = materialize(repeated_tokens(packed, ranges))
-    sample = [np.frombuffer(r[0], np.uint64) for r in tokens.select("tokens").orderBy(F.xxhash64("tokens")).limit(SPLITTER_SAMPLE).collect()]
+    tokens = materialize(repeated_tokens(packed, max(ranges, packed.count() // RANGE_CHUNKS)))
     total = tokens.agg(F.sum(F.octet_length("tokens")) / 8).first()[0] or 0
-    parts = max(ranges, int(total // RANGE_SUFFIXES))
-    sampled = np.sort(np.concatenate(sample)) if sample else np.zeros(0, np.uint64)
-    splitters = sampled[np.arange(1, parts) * len(sampled) // parts] if len(sampled) else sampled
-    suffixes = _suffixes(packed, tokens, splitters)
+    suffixes = _suffixes(packed, tokens, max(ranges, int(total // RANGE_SUFFIXES)))
     repeats = suffixes.groupBy("range").applyInArrow(_repeats, "chunk bigint, spans binary")
     spans = repeats.groupBy("chunk").agg(F.collect_list("spans").alias("spans"))
 
