@@ -56,3 +56,11 @@ def test_stray_quotes_stop_the_load(spark, scratch_dir, line):
         out.write(",".join(RAW_LINE_COLUMNS) + "\n" + line)
     with pytest.raises(Exception, match="a quote"):
         csv_files.read_raw_csv(spark, path).collect()
+
+
+def test_lines_stay_where_they_are_read(spark, scratch_dir):
+    path = f"{scratch_dir}/{uuid.uuid4().hex}.csv"
+    export(path, [(str(k), *["x"] * 7) for k in range(20)], "\n")
+    assert "Exchange" not in csv_files._lines(spark, path)._jdf.queryExecution().executedPlan().toString()
+    plan = csv_files.records(spark, path)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(line" not in plan and "SortMergeJoin" not in plan

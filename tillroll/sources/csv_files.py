@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillroll.session import materialize
+from tillroll.session import broadcast_if_small, materialize, materialize_lines
 from tillroll.sources.tables import RAW_LINE_COLUMNS
 
 RAW_SCHEMA = ", ".join(f"{c} string" for c in RAW_LINE_COLUMNS)
@@ -19,14 +19,9 @@ RECORD = rf"\A{FIELD}(?:,{FIELD})*+\r?\z"
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines with the block of the file they start in and what their quotes mean inside it.
-
-    ``inside``: whether an odd number of quotes precedes the line in its block.
-    ``start_0`` and ``start_1``: the line where the current record starts, if the block
-    itself begins outside or inside quotes.
-    """
+    """Text lines with the block of the file they start in, a number that grows inside the block, and whether their quotes are odd."""
     text = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
-    lines = (
+    return (
         spark.read.option("lineSep", "\n")
         .text(path)
         .select(
@@ -35,65 +30,76 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
             F.monotonically_increasing_id().alias("line"),
             text.alias("text"),
         )
-        .withColumn("odd", (F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit("")))) % 2)
-    )
-    order = Window.partitionBy("file", "block").orderBy("line")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    start = lambda inside: F.last(F.when(F.col("inside") == inside, F.col("line")), ignorenulls=True).over(order)
-    return (
-        lines.withColumn("header", (F.col("block") == 0) & (F.row_number().over(order) == 1))
-        .withColumn("inside", F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2)
-        .withColumns({"start_0": start(0), "start_1": start(1)})
+        .withColumn("odd", (F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit("")))) % 2 == 1)
     )
 
 
-def _block_states(lines: DataFrame) -> DataFrame:
-    """Per block: whether it begins inside quotes, the record it continues, and the file's line ends."""
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block: its header line, its file's line ends, and the lines where quoted text across line breaks begins and ends.
+
+    ``turns`` alternates between a first and a last line.  Text that a block begins or
+    ends with has its turn at the block's first or last line; ``before`` counts the turns
+    of the file's earlier blocks.
+    """
     blocks = lines.groupBy("file", "block").agg(
-        F.sum("odd").alias("quotes"),
-        F.max("start_0").alias("last_0"),
-        F.max("start_1").alias("last_1"),
-        F.max(F.col("header") & F.endswith("text", F.lit("\r"))).alias("crlf"),
+        F.min("line").alias("first"),
+        F.max("line").alias("last"),
+        F.array_sort(F.collect_list(F.when(F.col("odd"), F.col("line")))).alias("turns"),
+        F.min_by(F.endswith("text", F.lit("\r")), "line").alias("crlf"),
     )
     whole = Window.partitionBy("file")
-    before = whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.sum(F.size("turns")).over(whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     unclosed = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file")).cast("bigint")
-    opened = F.when(F.sum("quotes").over(whole) % 2 == 1, unclosed).otherwise(F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2)
+    none = F.array().cast("array<bigint>")
     return (
-        blocks.withColumns({"opened": opened, "crlf": F.max("crlf").over(whole)})
-        .withColumn("last", _record("last_0", "last_1"))
-        .select("file", "block", "opened", "crlf", F.last("last", ignorenulls=True).over(before).alias("continued"))
+        blocks.withColumns(
+            {
+                "before": F.when(F.sum(F.size("turns")).over(whole) % 2 == 1, unclosed).otherwise(F.coalesce(before, F.lit(0))),
+                "crlf": F.max(F.col("crlf") & (F.col("block") == 0)).over(whole),
+                "header": F.when(F.col("block") == 0, F.col("first")),
+            }
+        )
+        .withColumn("turns", F.concat(F.when(F.col("before") % 2 == 1, F.array("first")).otherwise(none), "turns"))
+        .withColumn("turns", F.concat("turns", F.when(F.size("turns") % 2 == 1, F.array("last")).otherwise(none)))
     )
 
 
-def _record(outside: str, inside: str) -> Column:
-    """Block and line of a record's start, given where it is for either state of the block."""
-    line = F.when(F.col("opened") == 0, F.col(outside)).otherwise(F.col(inside))
-    return F.when(line.isNotNull(), F.struct("block", line.alias("line")))
+def _spanning(blocks: DataFrame) -> DataFrame:
+    """(line, record): the lines of records that span several, with the record's number in its file."""
+    pair = F.posexplode(F.transform(F.sequence(F.lit(1), F.size("turns"), F.lit(2)), lambda k: F.slice("turns", k, 2)))
+    return (
+        blocks.filter(F.size("turns") > 0)
+        .select("before", pair.alias("place", "ends"))
+        .select(F.expr("before div 2 + place").alias("record"), F.explode(F.sequence(F.get("ends", F.lit(0)), F.get("ends", F.lit(1)))).alias("line"))
+    )
 
 
 def records(spark: SparkSession, path: str) -> DataFrame:
     """(record): the text of every CSV record below the header lines of the files at ``path``.
 
     A record may span lines, and a file is read by as many tasks as it has blocks.  Each
-    block counts its quotes; the counts of the blocks before it tell whether it begins
-    inside a quoted field, and so which line breaks end a record.  Only the lines of
-    records that span several are gathered.  A quote that is never closed, or one inside
-    an unquoted field that would join records, stops the load.
+    block tells which of its lines have an odd number of quotes; their count in the blocks
+    before it tells whether it begins inside a quoted field, and so which line breaks end
+    a record.  Only the lines of records that span several are gathered; all others stay
+    where they were read.  A quote that is never closed, or one inside an unquoted field
+    that would join records, stops the load.
     """
     # Stored once: another reading could split the files at other places.
-    lines = materialize(_lines(spark, path))
-    placed = lines.join(_block_states(lines), ["file", "block"]).filter(~F.col("header"))
-    spans = (F.col("inside") != F.col("opened")) | (F.col("odd") == 1)
+    lines = materialize_lines(_lines(spark, path))
+    blocks = materialize(_blocks(lines))
+    # One row per block, and as a rule few lines that continue a record.
+    ends = F.broadcast(blocks.select("file", "block", "crlf", "header"))
+    placed = lines.join(ends, ["file", "block"]).filter(~F.col("line").eqNullSafe(F.col("header")))
+    placed = placed.join(broadcast_if_small(_spanning(blocks), 1_000_000), "line", "left")
     pieces = F.array_sort(F.collect_list(F.struct("block", "line", "text")))
     joined = (
-        placed.filter(spans)
-        .groupBy("file", F.coalesce(_record("start_0", "start_1"), "continued").alias("start"))
+        placed.filter("record is not null")
+        .groupBy("file", "record")
         .agg(F.array_join(F.transform(pieces, lambda p: p["text"]), "\n").alias("text"), F.first("crlf").alias("crlf"))
     )
     broken = F.raise_error(F.concat(F.lit("a quote inside an unquoted field in "), "file")).cast("string")
     joined = joined.withColumn("text", F.when(F.col("text").rlike(RECORD), F.col("text")).otherwise(broken))
-    every = placed.filter(~spans).select("text", "crlf").unionByName(joined.select("text", "crlf"))
+    every = placed.filter("record is null").select("text", "crlf").unionByName(joined.select("text", "crlf"))
     ended = F.when(F.col("crlf"), F.regexp_replace("text", r"\r\z", "")).otherwise(F.col("text"))
     return every.select(ended.alias("record")).filter("record != ''")
 
