@@ -7,6 +7,7 @@ import gc
 import sys
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -15,6 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def release_memory() -> None:
     """Give what a fit has freed back to the system, as the session's process lives on."""
     gc.collect()
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)

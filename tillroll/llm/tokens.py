@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillroll.llm.logistic import release_memory
 from tillroll.llm.text import CHUNK_BYTES, SpanHasher, Texts, chunks
 from tillroll.session import shuffle_partitions
 
@@ -250,6 +251,9 @@ def write_tokens(
                     kept, segment = [], segment + 1
         if kept:
             yield packed()
+        # The worker process lives on after its task.
+        encoder = kept = None
+        release_memory()
 
     rows.mapInArrow(encode, SEGMENTS).write.parquet(path)
 
@@ -280,5 +284,6 @@ def read_tokens(segments: DataFrame) -> DataFrame:
                     ],
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
+        release_memory()
 
     return rows.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
