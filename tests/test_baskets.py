@@ -146,3 +146,13 @@ def test_top_product_itemsets_cut_items_before_baskets(spark):
 
     got = {tuple(r["items"]): r["freq"] for r in jobs.top_product_itemsets(_items(spark, EXAMPLE), 8, 4, 0.25).collect()}
     assert got == {(1,): 4, (2,): 3, (3,): 2, (4,): 3, (1, 2): 3, (1, 3): 2, (2, 3): 2, (1, 2, 3): 2}
+
+
+def test_fp_growth_reads_only_baskets_with_a_frequent_pair(spark, monkeypatch):
+    sets = [{1, 2, 3}] * 4 + [{1, 2, 9}] + [{k} for k in (1, 2, 3)] * 10 + [{1, k} for k in range(20, 40)]
+    read = []
+    fit = basket.FPGrowth.fit
+    monkeypatch.setattr(basket.FPGrowth, "fit", lambda self, df: read.extend(sorted(r["items"]) for r in df.collect()) or fit(self, df))
+    got = {tuple(r["items"]): r["freq"] for r in basket.fp_growth(_baskets(spark, sets), 4).collect()}
+    assert sorted(read) == [[1, 2]] + [[1, 2, 3]] * 4
+    assert got == {(1,): 35, (2,): 15, (3,): 14, (1, 2): 5, (1, 3): 4, (2, 3): 4, (1, 2, 3): 4}
