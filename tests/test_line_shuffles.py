@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll import session
 from tillroll.operators import cleaning
 
 SCHEMA = (
@@ -52,3 +53,24 @@ def test_numbered_descriptions_change_no_result(lines, keep, monkeypatch):
     monkeypatch.setattr(cleaning, "NUMBERED_TEXTS", 2)
     assert numbered == sorted(map(repr, cleaning.clean(lines, keep).collect()))
     assert numbered
+
+
+def test_many_lines_are_shared_by_more_tasks(spark, lines, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 50)
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 50)
+    assert cleaning.distinct_lines(lines, 1001).rdd.getNumPartitions() == 21
+    assert cleaning.distinct_lines(lines, 1001).count() == 1000
+
+
+def test_repeated_keys_are_found_without_sorting_the_lines(lines):
+    numbered = lines.withColumns({"Description": F.length("Description"), "Country": F.length("Country")})
+    plan = cleaning.drop_duplicate_keys(numbered)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_over_100000_descriptions_are_still_shuffled_as_numbers(spark):
+    texts = spark.range(100_001).select(F.concat(F.lit("ITEM "), "id").alias("Description"))
+    seen = []
+    back = cleaning.with_numbered_texts(texts, ["Description"], lambda df, rows: seen.append((df.dtypes, rows)) or df)
+    assert seen == [([("Description", "int")], 100_001)]
+    assert back.exceptAll(texts).isEmpty()
