@@ -18,7 +18,7 @@ from tillroll.functions import is_cancellation
 from tillroll.operators import cleaning, warehouse
 from tillroll.plans.incremental import LEDGER_SCHEMA
 from tillroll.plans.star import Star
-from tillroll.session import materialize
+from tillroll.session import MEMBER_ROWS, broadcast_if_small, materialize, materialize_lines
 from tillroll.sources import feed
 
 SALE_COLUMNS = ["InvoiceNo", "StockCode", "CustomerID", "Country", "sale_date", "Quantity", "UnitPrice"]
@@ -52,14 +52,16 @@ def sales_changes(known: DataFrame, landed: DataFrame) -> DataFrame:
     ``landed`` has the column ``landed_on`` beside those of the staging layer.
     """
     touched = materialize(landed.select(_invoice().alias("_invoice"), "landed_on").distinct())
-    invoices = touched.select("_invoice").distinct()
+    invoices = materialize(touched.select("_invoice").distinct())
     # Each touched invoice has a state before the files, and one after every day that touched it.
     order = Window.partitionBy("_invoice").orderBy("landed_on")
     states = touched.unionByName(invoices.withColumn("landed_on", F.lit(BEFORE)))
     states = states.withColumn("_until", F.lead("landed_on").over(order))
 
     old = known.select(*cleaning.LINE_COLUMNS, F.lit(BEFORE).alias("landed_on"))
-    lines = old.unionByName(landed.select(*old.columns)).withColumn("_invoice", _invoice()).join(invoices, "_invoice", "left_semi")
+    lines = old.unionByName(landed.select(*old.columns)).withColumn("_invoice", _invoice())
+    # The touched invoices go to the lines of history, so that no other line of it is moved.
+    lines = lines.join(broadcast_if_small(invoices, MEMBER_ROWS), "_invoice", "left_semi")
     first = lines.groupBy("_invoice", *cleaning.LINE_COLUMNS).agg(F.min("landed_on").alias("_from"))
     present = first.join(states, "_invoice").filter("landed_on >= _from")
     # The day becomes part of the number, so the cleaning rules judge every state on its own.
@@ -93,7 +95,7 @@ def log_new_files(history: Star, files: DataFrame) -> int:
     count = pending.count()
     if count == 0:
         return 0
-    parsed = materialize(feed.parsed_records(files.join(pending, ["file_name", "landed_at"], "left_semi")))
+    parsed = materialize_lines(feed.parsed_records(files.join(pending, ["file_name", "landed_at"], "left_semi")))
     typed = (
         parsed.filter("valid")
         .select(*feed.RAW_LINE_COLUMNS, F.to_date("landed_at").alias("landed_on"))
@@ -103,7 +105,7 @@ def log_new_files(history: Star, files: DataFrame) -> int:
         .transform(cleaning.parse_dates)
         .transform(cleaning.fill_description)
     )
-    landed = materialize(typed.groupBy(*cleaning.LINE_COLUMNS).agg(F.min("landed_on").alias("landed_on")))
+    landed = materialize_lines(typed.groupBy(*cleaning.LINE_COLUMNS).agg(F.min("landed_on").alias("landed_on")))
     earlier = store.read_appended(LOGGED_LINES, source, landed.schema.simpleString().removeprefix("struct<").removesuffix(">"))
     staged = history.staged.select(*cleaning.LINE_COLUMNS)
     store.append(
